@@ -17,8 +17,11 @@ from fhirline.operators import (
     zones,
 )
 from fhirline.operators.normalize import parent_row_columns, resource_row_columns, stored_qualification_columns
+from fhirline.plans import pipeline, sensor, snapshot, stages
+from fhirline.plans.workspace import Workspace
 from fhirline.schemas import DEFAULT_PREFIX
 from fhirline.sources.landing import scan_resources
+from fhirline.sources.staging import read_staging, write_staging
 from fhirline.sources.tables import read_table
 
 # Default clock of reports that need one: the end of the period the tables cover.
@@ -293,3 +296,74 @@ def approx_file_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_org_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_org_names(_staged(spark, data_dir))
 
+
+
+# ---- stage jobs: each runs in a new workspace in the shared folder ----------------------------
+
+def _workspace(spark: SparkSession) -> Workspace:
+    return Workspace.create(spark)
+
+
+def validate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts of the landed files awaiting validation, recorded in a new ledger version."""
+    ws = _workspace(spark)
+    ws.import_tables(ledger=_ledger(spark, data_dir))
+    return stages.validate_stage(ws, _landed(spark, data_dir))
+
+
+def ingest_validated_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage every validated landed file (or none) and record the batch outcome."""
+    ws = _workspace(spark)
+    ws.import_tables(ledger=_ledger(spark, data_dir))
+    return stages.ingest_stage(ws, _landed(spark, data_dir))
+
+
+def load_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the staged rows of ingested files into both tables after all checks."""
+    ws = _workspace(spark)
+    ws.import_tables(ledger=_ledger(spark, data_dir), organization=_org(spark, data_dir),
+                     qualification=_quals(spark, data_dir))
+    return stages.load_stage(ws, _staged(spark, data_dir))
+
+
+def sensor_manifest(spark: SparkSession, data_dir: str, action: str = DEFAULT_ACTION) -> DataFrame:
+    """Files ready for `action` per route, also written as the action's manifest file."""
+    ws = _workspace(spark)
+    manifest = sensor.sensor_manifest(_ledger(spark, data_dir), action)
+    path = f"{ws.manifests}/{action}"
+    sensor.write_manifest(manifest, path)
+    return manifest
+
+
+def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the listed documents in a new workspace and drive them through all stages."""
+    ws = _workspace(spark)
+    ws.import_tables(ledger=_ledger(spark, data_dir), organization=_org(spark, data_dir),
+                     qualification=_quals(spark, data_dir), staged=_staged(spark, data_dir))
+    ws.land_documents(_landed(spark, data_dir))
+    return pipeline.run_all_stages(ws)
+
+
+def stage_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the batch twice into a new staging zone and read it back (the replay adds nothing)."""
+    ws = _workspace(spark)
+    staged = _staged(spark, data_dir)
+    write_staging(staged, ws.staging)
+    write_staging(staged, ws.staging)
+    return read_staging(spark, ws.staging).select(*resource_row_columns(with_source=True))
+
+
+def scan_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the files ready for load, read only from their staging partitions."""
+    ws = _workspace(spark)
+    ws.import_tables(staged=_staged(spark, data_dir))
+    ready = ledger.pending_files(_ledger(spark, data_dir), "load")
+    return read_staging(spark, ws.staging, ready).select(*resource_row_columns())
+
+
+def snapshot_organization_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the staged batch into the organization table and publish it as its next version."""
+    ws = _workspace(spark)
+    ws.import_tables(organization=_org(spark, data_dir))
+    snapshot.publish_merged_organizations(ws.organization, _staged(spark, data_dir))
+    return snapshot.read_with_version(ws.organization).select(*parent_row_columns(), "version")

@@ -13,12 +13,19 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fhirline.session import ship_package
+
 RESULT_SCHEMA = "target string, ok boolean, error string"
 
 
 def _split(uri: str):
+    from urllib.parse import urlparse
+
     from pyarrow import fs as pafs
 
+    parsed = urlparse(uri)
+    if parsed.scheme in ("", "file"):
+        return pafs.LocalFileSystem(), parsed.path if parsed.scheme else uri
     filesystem, path = pafs.FileSystem.from_uri(uri)
     return filesystem, path
 
@@ -65,11 +72,43 @@ def _copy_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def write_files(df: DataFrame, target: str, content: str) -> DataFrame:
     """Write each row's text to its target URI; returns (target, ok, error) per row."""
+    ship_package(df.sparkSession)
     return df.select(F.col(target).alias("target"), F.col(content).alias("content")) \
         .mapInPandas(_write_batches, RESULT_SCHEMA)
 
 
 def copy_files(df: DataFrame, source: str, target: str) -> DataFrame:
     """Copy each row's source URI to its target URI; returns (target, ok, error) per row."""
+    ship_package(df.sparkSession)
     return df.select(F.col(source).alias("source"), F.col(target).alias("target")) \
         .mapInPandas(_copy_batches, RESULT_SCHEMA)
+
+
+def _remove_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    from pyarrow import fs as pafs
+
+    for pdf in batches:
+        oks, errors = [], []
+        for target in pdf["target"]:
+            try:
+                filesystem, path = _split(target)
+                info = filesystem.get_file_info(path)
+                if info.type == pafs.FileType.Directory:
+                    filesystem.delete_dir(path)
+                elif info.type == pafs.FileType.File:
+                    filesystem.delete_file(path)
+                oks.append(True)
+                errors.append(None)
+            except Exception as exc:  # a file that cannot be removed stays and is reported
+                oks.append(False)
+                errors.append(f"{type(exc).__name__}: {exc}")
+        yield pd.DataFrame({"target": pdf["target"], "ok": oks, "error": errors})
+
+
+def remove_paths(df: DataFrame, target: str) -> DataFrame:
+    """Remove each row's file or directory; returns (target, ok, error) per row.
+
+    Callers pass only paths inside zones their own run created.
+    """
+    ship_package(df.sparkSession)
+    return df.select(F.col(target).alias("target")).mapInPandas(_remove_batches, RESULT_SCHEMA)
