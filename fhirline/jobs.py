@@ -23,6 +23,8 @@ from fhirline.schemas import DEFAULT_PREFIX
 from fhirline.sources.landing import scan_resources
 from fhirline.sources.staging import read_staging, write_staging
 from fhirline.sources.tables import read_table
+from fhirline.streaming import arrivals, ledger_stream, status_counts, upsert_stream
+from fhirline.streaming.sources import table_stream
 
 # Default clock of reports that need one: the end of the period the tables cover.
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1)
@@ -367,3 +369,50 @@ def snapshot_organization_table(spark: SparkSession, data_dir: str) -> DataFrame
     ws.import_tables(organization=_org(spark, data_dir))
     snapshot.publish_merged_organizations(ws.organization, _staged(spark, data_dir))
     return snapshot.read_with_version(ws.organization).select(*parent_row_columns(), "version")
+
+
+# ---- streaming jobs: the tables' folder is read as a stream of arriving files ------------------
+
+def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    schema = _read(spark, data_dir, name).schema
+    return table_stream(spark, data_dir, schema, file_glob=f"{name}.parquet", max_files_per_trigger=1)
+
+
+def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(spark, data_dir, name)
+
+
+def stream_ledger_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger after applying the change feed, read as a stream, to a copy of file_ledger."""
+    ws = _workspace(spark)
+    return ledger_stream.stream_ledger_updates(
+        ws, _table_stream(spark, data_dir, "status_updates"), _ledger(spark, data_dir)
+    )
+
+
+def stream_validate_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One verdict per landed Organization document, judged as the listing streams in."""
+    ws = _workspace(spark)
+    ws.import_tables(ledger=_ledger(spark, data_dir))
+    return arrivals.stream_validate_arrivals(ws, _table_stream(spark, data_dir, "landed_files"))
+
+
+def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good status changes per emission hour and status, counted from the streamed feed."""
+    ws = _workspace(spark)
+    return status_counts.stream_status_counts(ws, _table_stream(spark, data_dir, "status_updates"))
+
+
+def approx_daily_active_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct files and exact good updates per emission day, from the streamed feed."""
+    ws = _workspace(spark)
+    return status_counts.approx_daily_active_files(ws, _table_stream(spark, data_dir, "status_updates"))
+
+
+def stream_upsert_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The organization table after upserting the streamed staged rows, last write winning."""
+    ws = _workspace(spark)
+    table = upsert_stream.stream_upsert_organizations(
+        ws, _table_stream(spark, data_dir, "staged_resources"), _org(spark, data_dir)
+    )
+    return table.select(*parent_row_columns())

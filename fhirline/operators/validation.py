@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fhirline.functions.rules import has_identifier_or_name, no_home_address, no_home_telecom
-from fhirline.schemas import MSG_ADDRESS, MSG_ORG1, MSG_TELECOM, MSG_VALID
+from fhirline.schemas import MSG_ADDRESS, MSG_EMPTY, MSG_MALFORMED, MSG_ORG1, MSG_TELECOM, MSG_VALID
+from fhirline.sources.landing import DOC_EMPTY, DOC_OK, document_columns
 
 
 def rule_name_or_identifier(resources: DataFrame) -> DataFrame:
@@ -71,3 +72,14 @@ def resources_verdict(resources: Column) -> Column:
         any_breaks(lambda r: no_home_telecom(r["contact"])),
         any_breaks(lambda r: no_home_address(r["contact"])),
     )
+
+
+def document_verdict(content: Column) -> Column:
+    """Verdict message of one landed document: malformed, empty, or the rules' message."""
+    d = document_columns(content)
+    return (
+        F.when(d["doc_status"] == DOC_EMPTY, F.lit(MSG_EMPTY))
+        .when(d["doc_status"] != DOC_OK, F.lit(MSG_MALFORMED))
+        .when(F.size(d["elements"]) == 0, F.lit(MSG_EMPTY))
+        .otherwise(resources_verdict(d["resources"]))
+    )

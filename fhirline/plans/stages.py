@@ -19,12 +19,12 @@ from fhirline.functions.filenames import base_name
 from fhirline.operators.constraints import too_long
 from fhirline.operators.ledger import pending_files, upsert_statuses
 from fhirline.operators.merge import upsert_organizations, upsert_qualifications
-from fhirline.operators.validation import resources_verdict
+from fhirline.operators.validation import document_verdict
 from fhirline.plans.workspace import Workspace, clock
-from fhirline.schemas import MSG_EMPTY, MSG_INGESTED, MSG_LOADED, MSG_MALFORMED, MSG_VALID
+from fhirline.schemas import MSG_INGESTED, MSG_LOADED, MSG_MALFORMED, MSG_VALID
 from fhirline.sources.filecopy import remove_paths
 from fhirline.sources.landing import (
-    DOC_EMPTY, DOC_OK, document_columns, explode_resources, is_organization_file, parse_documents,
+    DOC_EMPTY, DOC_OK, explode_resources, is_organization_file, parse_documents,
 )
 from fhirline.sources.staging import partition_dirs, read_staging, write_staging
 
@@ -55,13 +55,7 @@ def validate_stage(ws: Workspace, landed: DataFrame, now: dt.datetime | None = N
     now = clock(now)
     ledger = ws.ledger.read()
     docs = _batch_documents(landed, ledger, "validation")
-    d = document_columns(F.col("content"))
-    description = (
-        F.when(d["doc_status"] == DOC_EMPTY, F.lit(MSG_EMPTY))
-        .when(d["doc_status"] != DOC_OK, F.lit(MSG_MALFORMED))
-        .when(F.size(d["elements"]) == 0, F.lit(MSG_EMPTY))
-        .otherwise(resources_verdict(d["resources"]))
-    )
+    description = document_verdict(F.col("content"))
     verdicts = docs.select("file_name", description.alias("description")).select(
         "file_name",
         F.when(F.col("description") == MSG_VALID, F.lit("VALIDATION_SUCCESS"))
