@@ -8,6 +8,7 @@ stage jobs that write (ledger, staging, target tables) live in `fhirline.plans`.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from fhirline.operators import (
     zones,
 )
 from fhirline.operators.normalize import parent_row_columns, resource_row_columns, stored_qualification_columns
-from fhirline.plans import pipeline, sensor, snapshot, stages
+from fhirline.plans import export, pipeline, sensor, snapshot, stages
 from fhirline.plans.workspace import Workspace
 from fhirline.schemas import DEFAULT_PREFIX
+from fhirline.sources.jdbc import read_jdbc_table
 from fhirline.sources.landing import scan_resources
 from fhirline.sources.staging import read_staging, write_staging
 from fhirline.sources.tables import read_table
@@ -416,3 +418,31 @@ def stream_upsert_organizations(spark: SparkSession, data_dir: str) -> DataFrame
         ws, _table_stream(spark, data_dir, "staged_resources"), _org(spark, data_dir)
     )
     return table.select(*parent_row_columns())
+
+
+# ---- database edge ----------------------------------------------------------------------------
+
+def embedded_database_url() -> str:
+    """A fresh in-process database (embedded Derby, in memory), seen only by this JVM."""
+    return f"jdbc:derby:memory:fhirline_{uuid.uuid4().hex[:12]};create=true"
+
+
+def export_organizations_jdbc(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Merge the staged batch into the organization table and upsert both tables over JDBC.
+
+    Returns the exported organization table as read back from the database.
+    """
+    url = url or embedded_database_url()
+    staged = _staged(spark, data_dir)
+    merged = merge.upsert_organizations(staged, _org(spark, data_dir))
+    children = merge.winning_children(staged)
+    export.export_tables(merged, children, url)
+    organization, _ = export.read_exported(spark, url)
+    return organization
+
+
+def read_registry_jdbc(spark: SparkSession, url: str, table: str = "healthcare_process",
+                       properties: dict | None = None) -> DataFrame:
+    """The route registry from the database: (id, process, subprocess), names lower-cased."""
+    registry = read_jdbc_table(spark, url, table, properties)
+    return registry.select(F.col("id").cast("bigint").alias("id"), "process", "subprocess")
