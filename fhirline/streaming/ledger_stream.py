@@ -17,13 +17,13 @@ from fhirline.operators.ledger import LEDGER_COLUMNS, apply_changes, good_update
 from fhirline.operators.ledger import quarantine_bad_updates
 from fhirline.plans.workspace import Workspace
 from fhirline.sources import hadoopfs
-from fhirline.streaming.sources import run_to_end
+from fhirline.streaming.sources import FeedLog, run_to_end
 
 
 class LedgerFeed:
     def __init__(self, ws: Workspace):
         self.ws = ws
-        self.log = f"{ws.root}/feed_log"
+        self.log = FeedLog(ws.spark, f"{ws.root}/feed_log", ["update_id", "emitted_at", "received_at", "payload"])
         self.base = ws.table("ledger_before_feed")
         self.quarantine = f"{ws.root}/quarantine"
 
@@ -33,10 +33,8 @@ class LedgerFeed:
         self.ws.ledger.publish(ledger.select(*LEDGER_COLUMNS))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.ws.spark
-        batch.select("update_id", "emitted_at", "received_at", "payload") \
-            .write.mode("overwrite").parquet(f"{self.log}/batch_id={batch_id}")
-        log = spark.read.parquet(self.log).drop("batch_id")
+        self.log.append(batch, batch_id)
+        log = self.log.read()
         quarantine_bad_updates(log.join(batch.select("update_id").distinct(), "update_id", "left_semi")) \
             .write.mode("overwrite").parquet(f"{self.quarantine}/batch_id={batch_id}")
         touched = parse_updates(batch).where(F.col("reason").isNull()).select("file_name").distinct()

@@ -43,3 +43,22 @@ def run_to_end(writer, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+class FeedLog:
+    """Every message a stream has delivered, written per micro-batch id under `root`.
+
+    Writing a batch replaces that batch's folder, so a batch replayed after a restart is
+    logged once. Recomputing results from the log makes them independent of batching.
+    """
+
+    def __init__(self, spark, root: str, columns: list[str]):
+        self.spark = spark
+        self.root = root
+        self.columns = columns
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        batch.select(*self.columns).write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.root).select(*self.columns)

@@ -1,76 +1,75 @@
-"""Windowed counts of the ledger change feed, with event-time state kept for late messages.
+"""Windowed counts of the ledger change feed, read as a stream, late deliveries included.
 
-Messages are counted by the hour (or day) they were emitted. Late deliveries (up to the
-watermark delay) update their window's state; a redelivered message lands in the same window
-with the same id, so the per-window sets of update ids absorb redeliveries. Each micro-batch's
-updated windows replace their earlier rows in a result table.
+Messages count by the hour (or day) they were emitted, once per update id at its first
+receipt. Each micro-batch is logged; the windows it touches (those of every copy of its update
+ids) are recomputed from the deduplicated log and replace their earlier rows in the result
+table. Results equal the batch count over the whole feed however the stream is split, however
+late a message arrives, and across restarts (the log keeps more than three days of event time).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fhirline.functions.payload import parse_updates
-from fhirline.functions.times import instant_to_ntz, ntz_to_instant
+from fhirline.operators.ledger import good_updates
 from fhirline.plans.workspace import Workspace
 from fhirline.sources.store import VersionedTable
-from fhirline.streaming.sources import run_to_end
+from fhirline.streaming.sources import FeedLog, run_to_end
 
-# Event-time state is kept this long behind the newest emission seen: at least three days of
-# lateness, plus the length of a window.
-WATERMARK_DELAY = "4 days"
+FEED_COLUMNS = ["update_id", "emitted_at", "received_at", "payload"]
 # Relative standard deviation of the HyperLogLog++ distinct-file estimate.
 FILES_RSD = 0.01
 
 
-def _good_events(feed: DataFrame) -> DataFrame:
-    good = parse_updates(feed).where(F.col("reason").isNull())
-    return good.withColumn("event_time", ntz_to_instant(F.col("emitted_at"))) \
-        .withWatermark("event_time", WATERMARK_DELAY)
+class WindowedFeedCounts:
+    def __init__(self, ws: Workspace, name: str, window: str, aggregate):
+        self.ws = ws
+        self.log = FeedLog(ws.spark, f"{ws.root}/{name}_feed", FEED_COLUMNS)
+        self.store: VersionedTable = ws.table(name)
+        self.window = window
+        self.aggregate = aggregate
 
-
-class WindowResults:
-    """Result rows keyed by window; each batch's updated rows replace their earlier versions."""
-
-    def __init__(self, store: VersionedTable, keys: list[str]):
-        self.store = store
-        self.keys = keys
+    def window_of(self, emitted_at: Column) -> Column:
+        return F.date_trunc(self.window, emitted_at).cast("timestamp_ntz")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(instant_to_ntz(F.col("window.start")).alias("window_start"),
-                            *[c for c in batch.columns if c != "window"])
+        self.log.append(batch, batch_id)
+        log = self.log.read()
+        copies = log.join(batch.select("update_id").distinct(), "update_id", "left_semi")
+        touched = copies.select(self.window_of(F.col("emitted_at")).alias("window_start")).distinct()
+        good = good_updates(log).withColumn("window_start", self.window_of(F.col("emitted_at")))
+        recomputed = self.aggregate(good.join(touched, "window_start", "left_semi"))
         if self.store.latest_version() is None:
-            self.store.publish(rows)
+            self.store.publish(recomputed)
             return
-        previous = self.store.read()
-        kept = previous.join(rows.select(*self.keys), self.keys, "left_anti")
-        self.store.publish(kept.unionByName(rows))
+        kept = self.store.read().join(touched, "window_start", "left_anti")
+        self.store.publish(kept.unionByName(recomputed))
 
+    def run(self, feed: DataFrame) -> DataFrame:
+        run_to_end(feed.writeStream.foreachBatch(self.apply_batch), f"{self.ws.checkpoints}/{self.store.root.rsplit('/', 1)[-1]}")
+        return self.store.read()
 
-def stream_status_counts(ws: Workspace, feed: DataFrame) -> DataFrame:
-    """(window_start, status, updates, files) per emission hour and status."""
-    counts = _good_events(feed).groupBy(F.window("event_time", "1 hour"), "status").agg(
-        F.collect_set("update_id").alias("_ids"), F.collect_set("file_name").alias("_files")
+
+def _hourly(good: DataFrame) -> DataFrame:
+    return good.groupBy("window_start", "status").agg(
+        F.count(F.lit(1)).alias("updates"), F.count_distinct("file_name").alias("files")
     )
-    results = WindowResults(ws.table("status_counts"), ["window_start", "status"])
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(results.apply_batch),
-               f"{ws.checkpoints}/status_counts")
-    return results.store.read().select(
-        "window_start", "status", F.size("_ids").cast("bigint").alias("updates"),
-        F.size("_files").cast("bigint").alias("files"),
+
+
+def _daily(good: DataFrame) -> DataFrame:
+    return good.groupBy("window_start").agg(
+        F.approx_count_distinct("file_name", FILES_RSD).alias("files"), F.count(F.lit(1)).alias("updates")
     )
 
 
+def stream_status_counts(ws: Workspace, feed: DataFrame) -> DataFrame:
+    """(window_start, status, updates, files) per emission hour and status."""
+    result = WindowedFeedCounts(ws, "status_counts", "hour", _hourly).run(feed)
+    return result.select("window_start", "status", "updates", "files")
+
+
 def approx_daily_active_files(ws: Workspace, feed: DataFrame) -> DataFrame:
     """(day, files, updates): estimated distinct files and exact good updates per emission day."""
-    counts = _good_events(feed).groupBy(F.window("event_time", "1 day")).agg(
-        F.approx_count_distinct("file_name", FILES_RSD).alias("files"),
-        F.collect_set("update_id").alias("_ids"),
-    )
-    results = WindowResults(ws.table("daily_active_files"), ["window_start"])
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(results.apply_batch),
-               f"{ws.checkpoints}/daily_active_files")
-    return results.store.read().select(
-        F.to_date("window_start").alias("day"), "files", F.size("_ids").cast("bigint").alias("updates")
-    )
+    result = WindowedFeedCounts(ws, "daily_active_files", "day", _daily).run(feed)
+    return result.select(F.to_date("window_start").alias("day"), "files", "updates")
