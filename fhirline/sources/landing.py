@@ -9,11 +9,14 @@ JSON functions, so a file's verdict needs no shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fhirline.functions.filenames import base_name, parent_segments
 from fhirline.schemas import CORRUPT_COLUMN, ORGANIZATION_RESOURCE_CHECKED, RESOURCE_FIELDS
+from fhirline.sources import hadoopfs
 
 # Outcome of reading one landed document.
 DOC_OK = "ok"
@@ -29,19 +32,26 @@ _CORRUPT_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_C
 def read_landing_zone(spark: SparkSession, root: str) -> DataFrame:
     """List a landing directory tree as (path, modified_at, length, content), one row per file.
 
-    Names starting with '_' or '.' (partial copies, hidden files) are skipped by the reader.
+    Names starting with '_' or '.' (partial copies, hidden files) are skipped. Spark's file
+    readers never yield zero-byte files, so those come from the directory listing, with
+    empty content, and still get their verdict.
     """
-    raw = (
-        spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-        .text(root)
-    )
+    raw = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
     path = F.try_url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return raw.select(
+    files = raw.select(
         path.alias("path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
         F.col("_metadata.file_size").alias("length"),
         F.col("value").alias("content"),
     )
+    empty = [
+        (p, dt.datetime.fromtimestamp(m / 1000, dt.timezone.utc).replace(tzinfo=None), 0, "")
+        for p, m, n in hadoopfs.list_files(spark, root)
+        if n == 0 and not p.rsplit("/", 1)[-1].startswith(("_", "."))
+    ]
+    if empty:
+        files = files.unionByName(spark.createDataFrame(empty, files.schema))
+    return files
 
 
 def route_columns(path: Column) -> dict[str, Column]:

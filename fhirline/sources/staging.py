@@ -55,5 +55,7 @@ def read_staging(spark: SparkSession, root: str, files: DataFrame | None = None)
 
 def partition_dirs(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
     """Partition directories holding the rows of `files`, as a `dir` column."""
-    rows = read_staging(spark, root, files).select(F.col("_metadata.file_path").alias("p"))
+    scan = spark.read.schema(STAGED_SCHEMA).parquet(root) \
+        .select("file_name", F.col("_metadata.file_path").alias("p"))
+    rows = scan.join(files.select("file_name").distinct(), "file_name", "left_semi")
     return rows.select(F.regexp_extract("p", r"^(.*)/[^/]*$", 1).alias("dir")).distinct()

@@ -24,10 +24,10 @@ def landing_file_stream(spark: SparkSession, root: str, max_files_per_trigger: i
     Spark's file sources never yield zero-byte files, so a listing stream is needed where
     empty submissions must get a verdict too.
     """
-    reader = spark.readStream.option("wholetext", True).option("recursiveFileLookup", True)
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.text(root)
+    raw = reader.text(root, wholetext=True)
     path = F.try_url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return raw.select(
         path.alias("path"),
