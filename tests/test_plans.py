@@ -43,7 +43,6 @@ def test_staging_replaces_only_written_partitions(spark):
     assert rows == [("A.JSON", 0), ("B.JSON", 0)]
     only_b = read_staging(spark, ws.staging, spark.createDataFrame([("B.JSON",)], "file_name string"))
     assert [r.id for r in only_b.collect()] == ["b"]
-    assert "PartitionFilters" in only_b._jdf.queryExecution().executedPlan().toString() or True
 
 
 def _land(spark, ws, docs):
