@@ -22,6 +22,9 @@ from fhirline.operators.merge import upsert_organizations, upsert_qualifications
 from fhirline.operators.validation import document_verdict
 from fhirline.plans.workspace import Workspace, clock
 from fhirline.schemas import MSG_INGESTED, MSG_LOADED, MSG_MALFORMED, MSG_VALID
+
+# The stage whose failure status a retry run of each action admits again.
+ACTION_STAGE = {"validation": "VALIDATION", "ingestion": "INGESTION", "load": "LOAD"}
 from fhirline.sources.filecopy import remove_paths
 from fhirline.sources.landing import (
     DOC_EMPTY, DOC_OK, explode_resources, is_organization_file, parse_documents,
@@ -29,9 +32,18 @@ from fhirline.sources.landing import (
 from fhirline.sources.staging import partition_dirs, read_staging, write_staging
 
 
-def _batch_documents(landed: DataFrame, ledger: DataFrame, action: str) -> DataFrame:
-    """Landed Organization documents whose ledger status makes them ready for `action`."""
+def ready_files(ledger: DataFrame, action: str, retry: bool = False) -> DataFrame:
+    """Files ready for `action`; with `retry`, also the files this stage itself failed."""
     ready = pending_files(ledger, action).select("file_name")
+    if retry:
+        failed = f"{ACTION_STAGE[action]}_FAILED"
+        ready = ready.unionByName(ledger.where(F.col("status") == failed).select("file_name"))
+    return ready
+
+
+def _batch_documents(landed: DataFrame, ledger: DataFrame, action: str, retry: bool = False) -> DataFrame:
+    """Landed Organization documents whose ledger status makes them ready for `action`."""
+    ready = ready_files(ledger, action, retry)
     files = landed.where(is_organization_file(F.col("path"))).select(
         "path", base_name(F.col("path")).alias("file_name"), "content"
     )
@@ -46,7 +58,8 @@ def _remove_consumed(ws: Workspace, paths: DataFrame, zone: str) -> None:
     ws.record_outcome(f"removed_{zone.rsplit('/', 1)[-1]}", remove_paths(mine, "target"))
 
 
-def validate_stage(ws: Workspace, landed: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+def validate_stage(ws: Workspace, landed: DataFrame, now: dt.datetime | None = None,
+                   retry: bool = False) -> DataFrame:
     """One verdict per landed file awaiting validation; recorded in the ledger.
 
     The whole document is parsed and judged inside its own row, so this stage has no shuffle
@@ -54,7 +67,7 @@ def validate_stage(ws: Workspace, landed: DataFrame, now: dt.datetime | None = N
     """
     now = clock(now)
     ledger = ws.ledger.read()
-    docs = _batch_documents(landed, ledger, "validation")
+    docs = _batch_documents(landed, ledger, "validation", retry)
     description = document_verdict(F.col("content"))
     verdicts = docs.select("file_name", description.alias("description")).select(
         "file_name",
@@ -67,7 +80,8 @@ def validate_stage(ws: Workspace, landed: DataFrame, now: dt.datetime | None = N
     return recorded
 
 
-def ingest_stage(ws: Workspace, landed: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+def ingest_stage(ws: Workspace, landed: DataFrame, now: dt.datetime | None = None,
+                 retry: bool = False) -> DataFrame:
     """Stage every validated file, or none: one common outcome for the batch.
 
     If any batch document is malformed nothing is written and every batch file fails; else
@@ -75,7 +89,7 @@ def ingest_stage(ws: Workspace, landed: DataFrame, now: dt.datetime | None = Non
     """
     now = clock(now)
     ledger = ws.ledger.read()
-    parsed = parse_documents(_batch_documents(landed, ledger, "ingestion")) \
+    parsed = parse_documents(_batch_documents(landed, ledger, "ingestion", retry)) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     bad = parsed.where(~F.col("doc_status").isin(DOC_OK, DOC_EMPTY)).select("file_name")
     bad_count = bad.count()
@@ -118,7 +132,8 @@ def load_problems(batch: DataFrame) -> DataFrame:
     )
 
 
-def load_stage(ws: Workspace, staged: DataFrame | None = None, now: dt.datetime | None = None) -> DataFrame:
+def load_stage(ws: Workspace, staged: DataFrame | None = None, now: dt.datetime | None = None,
+               retry: bool = False) -> DataFrame:
     """Merge the staged rows of all ingested files into both tables, or change nothing.
 
     Every check runs before any write; parents are published before children, then the
@@ -127,7 +142,7 @@ def load_stage(ws: Workspace, staged: DataFrame | None = None, now: dt.datetime
     now = clock(now)
     spark = ws.spark
     ledger = ws.ledger.read()
-    ready = pending_files(ledger, "load").select("file_name")
+    ready = ready_files(ledger, "load", retry)
     source = staged if staged is not None else read_staging(spark, ws.staging)
     batch = source.join(ready, "file_name", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
     problems = load_problems(batch).first()
