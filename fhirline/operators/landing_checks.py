@@ -13,7 +13,7 @@ from fhirline.functions.filenames import base_name
 from fhirline.schemas import RESOURCE_FIELDS
 from fhirline.session import ship_package
 from fhirline.sources.landing import (
-    DOC_EMPTY, DOC_NOT_JSON, DOC_NOT_RESOURCES, DOC_OK, DOC_TYPE_MISMATCH, document_columns,
+    DOC_EMPTY, DOC_NOT_JSON, DOC_NOT_RESOURCES, DOC_OK, DOC_TYPE_MISMATCH, parse_documents,
     is_organization_file,
 )
 
@@ -49,10 +49,8 @@ def with_source_file(landed: DataFrame) -> DataFrame:
 
 
 def _organization_documents(landed: DataFrame) -> DataFrame:
-    d = document_columns(F.col("content"))
-    return landed.where(is_organization_file(F.col("path"))).select(
-        "path", "content", d["doc_status"].alias("doc_status"), d["elements"].alias("elements"),
-    )
+    docs = parse_documents(landed.where(is_organization_file(F.col("path"))).select("path", "content"))
+    return docs.select("path", "content", "doc_status", "elements")
 
 
 def malformed_files(landed: DataFrame) -> DataFrame:

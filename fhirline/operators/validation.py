@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fhirline.functions.rules import has_identifier_or_name, no_home_address, no_home_telecom
 from fhirline.schemas import MSG_ADDRESS, MSG_EMPTY, MSG_MALFORMED, MSG_ORG1, MSG_TELECOM, MSG_VALID
-from fhirline.sources.landing import DOC_EMPTY, DOC_OK, document_columns
+from fhirline.sources.landing import DOC_EMPTY, DOC_OK
 
 
 def rule_name_or_identifier(resources: DataFrame) -> DataFrame:
@@ -74,12 +74,12 @@ def resources_verdict(resources: Column) -> Column:
     )
 
 
-def document_verdict(content: Column) -> Column:
-    """Verdict message of one landed document: malformed, empty, or the rules' message."""
-    d = document_columns(content)
+def document_verdict() -> Column:
+    """Verdict message of each parsed landed document (see `parse_documents`)."""
+    status = F.col("doc_status")
     return (
-        F.when(d["doc_status"] == DOC_EMPTY, F.lit(MSG_EMPTY))
-        .when(d["doc_status"] != DOC_OK, F.lit(MSG_MALFORMED))
-        .when(F.size(d["elements"]) == 0, F.lit(MSG_EMPTY))
-        .otherwise(resources_verdict(d["resources"]))
+        F.when(status == DOC_EMPTY, F.lit(MSG_EMPTY))
+        .when(status != DOC_OK, F.lit(MSG_MALFORMED))
+        .when(F.size("elements") == 0, F.lit(MSG_EMPTY))
+        .otherwise(resources_verdict(F.col("resources")))
     )

@@ -67,8 +67,8 @@ def validate_stage(ws: Workspace, landed: DataFrame, now: dt.datetime | None = N
     """
     now = clock(now)
     ledger = ws.ledger.read()
-    docs = _batch_documents(landed, ledger, "validation", retry)
-    description = document_verdict(F.col("content"))
+    docs = parse_documents(_batch_documents(landed, ledger, "validation", retry))
+    description = document_verdict()
     verdicts = docs.select("file_name", description.alias("description")).select(
         "file_name",
         F.when(F.col("description") == MSG_VALID, F.lit("VALIDATION_SUCCESS"))

@@ -29,7 +29,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """(path, modification time in ms, length) of every file under a directory tree."""
+    """(path, modification time in ms, length) of every file under a directory tree.
+
+    Local folders are listed natively; other stores through Spark's Hadoop client.
+    """
+    if path.startswith("file:") or path.startswith("/"):
+        return _list_local(path)
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -41,6 +46,22 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return out
 
 
+def _list_local(path: str) -> list[tuple[str, int, int]]:
+    from urllib.parse import urlparse
+
+    from pyarrow import fs as pafs
+
+    local = urlparse(path).path if path.startswith("file:") else path
+    local_fs = pafs.LocalFileSystem()
+    if local_fs.get_file_info(local).type != pafs.FileType.Directory:
+        return []
+    infos = local_fs.get_file_info(pafs.FileSelector(local, recursive=True))
+    return [
+        ("file:" + info.path, int(info.mtime_ns // 1_000_000), info.size)
+        for info in infos if info.type == pafs.FileType.File
+    ]
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)

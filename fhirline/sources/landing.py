@@ -71,41 +71,41 @@ def is_organization_file(path: Column) -> Column:
     )
 
 
-def document_columns(content: Column) -> dict[str, Column]:
-    """Parse one document into `resources` (array of resource structs) and `doc_status`.
+def parse_documents(landed: DataFrame, content: str = "content") -> DataFrame:
+    """Add `elements` (raw JSON text of each resource), `resources` (parsed structs, null unless
+    the document is well formed) and `doc_status`.
 
     Wrapping the text in brackets makes the JSON parser accept exactly one value (or none):
-    trailing documents, truncation and non-JSON text all give null.
+    trailing documents, truncation and non-JSON text all give null. The steps are separate
+    projections so each parse runs once per document, however often later columns use it.
     """
-    docs = F.from_json(F.concat(F.lit("["), content, F.lit("]")), "array<string>")
-    first = F.regexp_extract(content, _JSON_SPACE_THEN_FIRST, 1)
-    doc = F.try_element_at(docs, F.lit(1))
-    elements = (
-        F.when(first == "[", F.from_json(doc, "array<string>"))
-        .when(first == "{", F.array(doc))
+    docs = F.from_json(F.concat(F.lit("["), F.col(content), F.lit("]")), "array<string>")
+    step1 = landed.withColumns({
+        "_docs": docs, "_first": F.regexp_extract(F.col(content), _JSON_SPACE_THEN_FIRST, 1),
+    })
+    doc = F.try_element_at(F.col("_docs"), F.lit(1))
+    step2 = step1.withColumn(
+        "elements",
+        F.when(F.size("_docs") != 1, F.lit(None))
+        .when(F.col("_first") == "[", F.from_json(doc, "array<string>"))
+        .when(F.col("_first") == "{", F.array(doc)),
     )
-    resources = F.transform(
-        elements, lambda e: F.from_json(e, ORGANIZATION_RESOURCE_CHECKED, _CORRUPT_OPTIONS)
+    step3 = step2.withColumn(
+        "_parsed",
+        F.transform("elements", lambda e: F.from_json(e, ORGANIZATION_RESOURCE_CHECKED, _CORRUPT_OPTIONS)),
     )
-    not_objects = F.exists(elements, lambda e: e.isNull() | ~e.startswith("{"))
-    mismatch = F.exists(resources, lambda r: r[CORRUPT_COLUMN].isNotNull())
+    not_objects = F.exists("elements", lambda e: e.isNull() | ~e.startswith("{"))
+    mismatch = F.exists("_parsed", lambda r: r[CORRUPT_COLUMN].isNotNull())
     status = (
-        F.when(docs.isNull() | (F.size(docs) > 1), F.lit(DOC_NOT_JSON))
-        .when(F.size(docs) == 0, F.lit(DOC_EMPTY))
-        .when(elements.isNull() | not_objects, F.lit(DOC_NOT_RESOURCES))
+        F.when(F.col("_docs").isNull() | (F.size("_docs") > 1), F.lit(DOC_NOT_JSON))
+        .when(F.size("_docs") == 0, F.lit(DOC_EMPTY))
+        .when(F.col("elements").isNull() | not_objects, F.lit(DOC_NOT_RESOURCES))
         .when(mismatch, F.lit(DOC_TYPE_MISMATCH))
         .otherwise(F.lit(DOC_OK))
     )
-    return {"doc_status": status, "elements": elements, "resources": resources}
-
-
-def parse_documents(landed: DataFrame, content: str = "content") -> DataFrame:
-    """Add doc_status and resources (null unless the document is well formed)."""
-    d = document_columns(F.col(content))
-    return landed.withColumns({
-        "doc_status": d["doc_status"],
-        "resources": F.when(d["doc_status"] == DOC_OK, d["resources"]),
-    })
+    step4 = step3.withColumn("doc_status", status)
+    return step4.withColumn("resources", F.when(F.col("doc_status") == DOC_OK, F.col("_parsed"))) \
+        .drop("_docs", "_first", "_parsed")
 
 
 def explode_resources(parsed: DataFrame, keep: list[str]) -> DataFrame:

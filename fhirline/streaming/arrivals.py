@@ -19,7 +19,7 @@ from fhirline.operators.validation import document_verdict
 from fhirline.plans.workspace import Workspace, clock
 from fhirline.schemas import MSG_VALID
 from fhirline.sources import hadoopfs
-from fhirline.sources.landing import is_organization_file
+from fhirline.sources.landing import is_organization_file, parse_documents
 from fhirline.streaming.sources import run_to_end
 
 
@@ -30,8 +30,8 @@ class ArrivalValidator:
         self.verdicts = f"{ws.root}/arrival_verdicts"
 
     def judge(self, batch: DataFrame) -> DataFrame:
-        docs = batch.where(is_organization_file(F.col("path")))
-        description = document_verdict(F.col("content"))
+        docs = parse_documents(batch.where(is_organization_file(F.col("path"))))
+        description = document_verdict()
         return docs.select(
             base_name(F.col("path")).alias("file_name"), "path", "modified_at",
             (description == MSG_VALID).alias("validated"), description.alias("description"),
