@@ -24,7 +24,11 @@ def parent_segments(path: Column, count: int) -> list[Column]:
     """The `count` path segments just before the file name, outermost first."""
     parts = F.split(path, "/")
     n = F.size(parts)
-    return [F.try_element_at(parts, n - (count - i)) for i in range(count)]
+    out = []
+    for i in range(count):
+        index = n - (count - i)
+        out.append(F.when(index >= 1, F.try_element_at(parts, index)))
+    return out
 
 
 def path_hash(source_path: Column) -> Column:

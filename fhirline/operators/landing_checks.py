@@ -14,7 +14,7 @@ from fhirline.schemas import RESOURCE_FIELDS
 from fhirline.session import ship_package
 from fhirline.sources.landing import (
     DOC_EMPTY, DOC_NOT_JSON, DOC_NOT_RESOURCES, DOC_OK, DOC_TYPE_MISMATCH, parse_documents,
-    is_organization_file,
+    on_organization_route,
 )
 
 _JSON_SPACE = " \t\r\n"
@@ -49,7 +49,8 @@ def with_source_file(landed: DataFrame) -> DataFrame:
 
 
 def _organization_documents(landed: DataFrame) -> DataFrame:
-    docs = parse_documents(landed.where(is_organization_file(F.col("path"))).select("path", "content"))
+    """Every document on the Organization route, partial copies included, parsed."""
+    docs = parse_documents(landed.where(on_organization_route(F.col("path"))).select("path", "content"))
     return docs.select("path", "content", "doc_status", "elements")
 
 

@@ -60,15 +60,16 @@ def route_columns(path: Column) -> dict[str, Column]:
     return {"file_format": fmt, "process": process, "subprocess": subprocess}
 
 
+def on_organization_route(path: Column) -> Column:
+    """On route JSON/administration/organization (partial copies included)."""
+    r = route_columns(path)
+    return (r["file_format"] == "JSON") & (r["process"] == "administration") & (r["subprocess"] == "organization")
+
+
 def is_organization_file(path: Column) -> Column:
     """On route JSON/administration/organization and not a partial copy or hidden file."""
-    r = route_columns(path)
     name = base_name(path)
-    return (
-        (r["file_format"] == "JSON") & (r["process"] == "administration")
-        & (r["subprocess"] == "organization")
-        & ~name.startswith("_") & ~name.startswith(".")
-    )
+    return on_organization_route(path) & ~name.startswith("_") & ~name.startswith(".")
 
 
 def parse_documents(landed: DataFrame, content: str = "content") -> DataFrame:

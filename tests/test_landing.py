@@ -10,7 +10,7 @@ from fhirline.schemas import ORGANIZATION_RESOURCE
 from tests.conftest import data_dir
 from tests.docref import classify, json_text, verdict
 
-DATASETS = ["sf0.01", "odd"]
+DATASETS = ["sf0.01", "odd", "sf0.1"]
 FIELDS = {f.name: f.dataType for f in ORGANIZATION_RESOURCE.fields}
 
 
@@ -18,10 +18,11 @@ def landed(folder):
     return pq.read_table(os.path.join(folder, "landed_files.parquet")).to_pylist()
 
 
-def org_route(path):
+def org_route(path, partial_copies=False):
     parts = path.split("/")
     name = parts[-1]
-    return parts[-4:-1] == ["JSON", "administration", "organization"] and not name.startswith(("_", "."))
+    on_route = parts[-4:-1] == ["JSON", "administration", "organization"]
+    return on_route and (partial_copies or not name.startswith(("_", ".")))
 
 
 def ledger(folder):
@@ -58,7 +59,7 @@ def test_scan_json_resources(spark, folder):
 def test_malformed_files(spark, folder):
     expected = {}
     for f in landed(folder):
-        if org_route(f["path"]):
+        if org_route(f["path"], partial_copies=True):
             problem, _ = classify(f["content"])
             if problem is not None:
                 expected[f["path"]] = problem
@@ -70,7 +71,7 @@ def test_schema_drift_fields(spark, folder):
     expected = {}
     known = set(FIELDS)
     for f in landed(folder):
-        if not org_route(f["path"]):
+        if not org_route(f["path"], partial_copies=True):
             continue
         problem, items = classify(f["content"])
         if problem not in (None, "type_mismatch"):
