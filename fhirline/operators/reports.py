@@ -16,6 +16,7 @@ from fhirline.functions.dates import invalid_date_text
 from fhirline.functions.filenames import route_of
 from fhirline.operators.ledger import dedupe_status_updates, good_updates
 from fhirline.operators.merge import winning_parents
+from fhirline.operators.sequences import consecutive_pairs
 from fhirline.schemas import NEXT_STAGE, PARENT_VALUE_COLUMNS
 
 
@@ -77,10 +78,8 @@ def stage_durations(updates: DataFrame) -> DataFrame:
 def status_transitions(updates: DataFrame) -> DataFrame:
     """Counts of consecutive (from_status, to_status) pairs in each file's good messages."""
     good = good_updates(updates).select("file_name", "status", "emitted_at", "update_id")
-    w = Window.partitionBy("file_name").orderBy("emitted_at", "update_id")
-    pairs = good.select("file_name", F.lag("status").over(w).alias("from_status"),
-                        F.col("status").alias("to_status"), F.row_number().over(w).alias("_n"))
-    return pairs.where(F.col("_n") > 1).groupBy("from_status", "to_status").agg(
+    pairs = consecutive_pairs(good, "file_name", ["emitted_at", "update_id"], "status")
+    return pairs.groupBy(F.col("prev_value").alias("from_status"), F.col("next_value").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("file_name").alias("files")
     )
 

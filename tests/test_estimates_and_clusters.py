@@ -86,3 +86,14 @@ def test_clusters_follow_links_through_other_ids(spark):
     assert got["a"] == got["b"] == got["c"] == ("a", 3)
     assert "d" not in got
     assert got["e"] == got["f"] == got["h000"] == ("e", 202)
+
+
+def test_consecutive_pairs_span_partitions(spark):
+    from fhirline.operators.sequences import consecutive_pairs
+
+    # Made-up sequences: one hot group of 500 steps and a few small ones.
+    rows = [("hot", i, f"s{i % 3}") for i in range(500)] + [("a", 1, "x"), ("a", 2, "y"), ("b", 1, "z")]
+    df = spark.createDataFrame(rows, "g string, t int, v string")
+    got = sorted(map(tuple, consecutive_pairs(df, "g", ["t"], "v", partitions=7).collect()))
+    expected = sorted([("hot", f"s{i % 3}", f"s{(i + 1) % 3}") for i in range(499)] + [("a", "x", "y")])
+    assert got == expected
