@@ -14,13 +14,3 @@ def json_text(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(F.to_json(c, _JSON_OPTIONS), F.lit("null"))
 
-
-def with_json_columns(df, columns: dict[str, str]):
-    """Replace nested columns by their JSON text: {source column: output name}, order kept."""
-    out = []
-    for name in df.columns:
-        if name in columns:
-            out.append(json_text(name).alias(columns[name]))
-        else:
-            out.append(F.col(name))
-    return df.select(*out)

@@ -91,9 +91,6 @@ class Workspace:
         if staged is not None:
             write_staging(staged, self.staging)
 
-    def under(self, zone: str, path: str) -> bool:
-        return path.startswith(zone.rstrip("/") + "/") or path.startswith("file:" + zone.rstrip("/") + "/")
-
 
 def clock(now: dt.datetime | None) -> dt.datetime:
     """The stage clock: the caller's, or the current UTC time without zone."""

@@ -92,7 +92,6 @@ MSG_LOADED = "Loaded successfully"
 UPLOAD_FORMATS = ["JSON", "XML"]
 # The one route with a resource handler: format, process, subprocess.
 HANDLED_ROUTES = [("JSON", "administration", "organization")]
-ORGANIZATION_ROUTE_DIR = "/JSON/administration/organization/"
 
 # Canonical landed file name: prefix_process_subprocess_yyyyMMddHHmmss[-hash].format.
 # The prefix and process hold no '_', so underscored subprocesses stay whole.
