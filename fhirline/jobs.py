@@ -24,7 +24,7 @@ from fhirline.schemas import DEFAULT_PREFIX
 from fhirline.sources.jdbc import read_jdbc_table
 from fhirline.sources.landing import scan_resources
 from fhirline.sources.staging import read_staging, write_staging
-from fhirline.sources.tables import read_table
+from fhirline.sources.tables import read_table, spread
 from fhirline.streaming import arrivals, ledger_stream, status_counts, upsert_stream
 from fhirline.streaming.sources import table_stream
 
@@ -42,7 +42,8 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "landed_files")
+    # Each row holds a whole document to parse, so rows are spread over the cores first.
+    return spread(read_table(spark, data_dir, "landed_files"))
 
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:

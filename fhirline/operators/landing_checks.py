@@ -55,29 +55,34 @@ def _organization_documents(landed: DataFrame) -> DataFrame:
 
 
 def malformed_files(landed: DataFrame) -> DataFrame:
-    """(path, problem) for Organization files that are not one JSON array or object of resources."""
+    """(path, problem) for Organization files that are not one JSON array or object of resources.
+
+    Only documents that do not parse are counted in Python (the UDF gets null for the rest), and
+    the result is filtered after the UDF, so the parse runs once, on the spread rows.
+    """
     ship_package(landed.sparkSession)
     docs = _organization_documents(landed)
+    unparsed = F.col("doc_status") == DOC_NOT_JSON
+    counted = docs.withColumn("_documents", json_document_count(F.when(unparsed, F.col("content"))))
     problem = (
         F.when(F.col("doc_status") == DOC_EMPTY, F.lit("empty"))
         .when((F.col("doc_status") == DOC_OK) & (F.size("elements") == 0), F.lit("no_resources"))
+        .when(unparsed & (F.col("_documents") >= 2), F.lit("several_documents"))
+        .when(unparsed, F.lit("not_json"))
         .when(F.col("doc_status") == DOC_NOT_RESOURCES, F.lit("not_resources"))
         .when(F.col("doc_status") == DOC_TYPE_MISMATCH, F.lit("type_mismatch"))
     )
-    readable = docs.where(F.col("doc_status") != DOC_NOT_JSON).select("path", problem.alias("problem")) \
-        .where(F.col("problem").isNotNull())
-    unparsed = docs.where(F.col("doc_status") == DOC_NOT_JSON).select(
-        "path",
-        F.when(json_document_count(F.col("content")) >= 2, F.lit("several_documents"))
-        .otherwise(F.lit("not_json")).alias("problem"),
-    )
-    return readable.unionByName(unparsed)
+    # Keeping only rows with a problem through a generator rather than a filter: the optimizer
+    # would push a filter, and with it the parse, below the repartition onto the scan's task.
+    kept = F.explode(F.when(problem.isNotNull(), F.array(problem)))
+    return counted.select("path", kept.alias("problem"))
 
 
 def schema_drift_fields(landed: DataFrame) -> DataFrame:
     """(file_name, field, resources): top-level resource keys the fixed schema does not know."""
-    docs = _organization_documents(landed).where(F.col("doc_status").isin(DOC_OK, DOC_TYPE_MISMATCH))
-    keys = docs.select(base_name(F.col("path")).alias("file_name"), F.explode("elements").alias("e")) \
+    docs = _organization_documents(landed)
+    objects = F.when(F.col("doc_status").isin(DOC_OK, DOC_TYPE_MISMATCH), F.col("elements"))
+    keys = docs.select(base_name(F.col("path")).alias("file_name"), F.explode(objects).alias("e")) \
         .select("file_name", F.array_distinct(F.json_object_keys("e")).alias("keys"))
     fields = keys.select("file_name", F.explode("keys").alias("field")) \
         .where(~F.col("field").isin(RESOURCE_FIELDS))

@@ -110,10 +110,12 @@ def parse_documents(landed: DataFrame, content: str = "content") -> DataFrame:
 
 
 def explode_resources(parsed: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per resource of each well-formed document, with its 0-based position."""
-    rows = parsed.where(F.col("doc_status") == DOC_OK).select(
-        *keep, F.posexplode("resources").alias("position", "r")
-    )
+    """One row per resource of each well-formed document, with its 0-based position.
+
+    `resources` is null unless the document is well formed, so exploding it needs no filter
+    (a filter on parse results would be pushed below a repartition and parse on one task).
+    """
+    rows = parsed.select(*keep, F.posexplode("resources").alias("position", "r"))
     return rows.select(
         *keep, F.col("position").cast("bigint").alias("position"),
         *[F.col("r")[f].alias(f) for f in RESOURCE_FIELDS],
