@@ -55,6 +55,8 @@ def read_staging(spark: SparkSession, root: str, files: DataFrame | None = None)
 
 def partition_dirs(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
     """Partition directories holding the rows of `files`, as a `dir` column."""
+    if not hadoopfs.exists(spark, root):
+        return spark.createDataFrame([], "dir string")
     scan = spark.read.schema(STAGED_SCHEMA).parquet(root) \
         .select("file_name", F.col("_metadata.file_path").alias("p"))
     rows = scan.join(files.select("file_name").distinct(), "file_name", "left_semi")
