@@ -37,7 +37,10 @@ class LedgerFeed:
         log = self.log.read()
         quarantine_bad_updates(log.join(batch.select("update_id").distinct(), "update_id", "left_semi")) \
             .write.mode("overwrite").parquet(f"{self.quarantine}/batch_id={batch_id}")
-        touched = parse_updates(batch).where(F.col("reason").isNull()).select("file_name").distinct()
+        # Files named by any copy of the batch's update ids: a copy received earlier than the one
+        # applied so far changes which copy counts, for its file and for the other copy's file.
+        copies = log.join(batch.select("update_id").distinct(), "update_id", "left_semi")
+        touched = parse_updates(copies).where(F.col("reason").isNull()).select("file_name").distinct()
         good = good_updates(log).join(touched, "file_name", "left_semi")
         base = self.base.read().join(touched, "file_name", "left_semi")
         recomputed = apply_changes(base, ledger_changes(good, None))

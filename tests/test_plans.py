@@ -178,3 +178,29 @@ def test_database_export_is_idempotent(spark):
     orgs, quals = read_exported(spark, url)
     assert sorted((r.id, r.name, r.alias) for r in orgs.collect()) == [("a", "A", '["x"]'), ("b", "it's B", "null")]
     assert [(r.id, r.organization_id) for r in quals.collect()] == [("q", "a")]
+
+
+def test_ledger_stream_takes_the_first_receipt_whatever_the_arrival_order(spark, tmp_path):
+    # Made-up feed: update 1 is delivered twice with different files named; the copy received
+    # first names f2, but it arrives in a later file of the stream.
+    t = [dt.datetime(2024, 5, 1, 0, m) for m in range(4)]
+    schema = "update_id bigint, emitted_at timestamp_ntz, received_at timestamp_ntz, payload string"
+    first_file = spark.createDataFrame([
+        (1, t[0], t[2], json.dumps({"file_name": "f1", "status": "UPLOAD_SUCCESS"})),
+    ], schema)
+    second_file = spark.createDataFrame([
+        (1, t[0], t[1], json.dumps({"file_name": "f2", "status": "UPLOAD_SUCCESS"})),
+    ], schema)
+    feed_dir = str(tmp_path / "feed")
+    _split_table(spark, first_file.withColumn("_part", F.lit(0)), feed_dir, 1)
+    ledger = spark.createDataFrame([], LEDGER_SCHEMA)
+    ws = Workspace.create(spark)
+    stream_ledger_updates(ws, table_stream(spark, feed_dir, first_file.schema, file_glob="part*"), ledger)
+    assert [r.file_name for r in ws.ledger.read().collect()] == ["f1"]
+    later = str(tmp_path / "later")
+    _split_table(spark, second_file.withColumn("_part", F.lit(0)), later, 1)
+    os.replace(later + "/part0.parquet", feed_dir + "/part1.parquet")
+    restarted = stream_ledger_updates(ws, table_stream(spark, feed_dir, first_file.schema, file_glob="part*"))
+    got = {r.file_name: r.status for r in restarted.collect()}
+    expected = {r.file_name: r.status for r in merge_ledger(ledger, first_file.unionByName(second_file)).collect()}
+    assert got == expected == {"f2": "UPLOAD_SUCCESS"}
