@@ -204,3 +204,23 @@ def test_ledger_stream_takes_the_first_receipt_whatever_the_arrival_order(spark,
     got = {r.file_name: r.status for r in restarted.collect()}
     expected = {r.file_name: r.status for r in merge_ledger(ledger, first_file.unionByName(second_file)).collect()}
     assert got == expected == {"f2": "UPLOAD_SUCCESS"}
+
+
+def test_arrivals_restart_neither_skips_nor_repeats(spark):
+    from fhirline.streaming.arrivals import stream_validate_arrivals
+    from fhirline.streaming.sources import landing_file_stream
+
+    ws = Workspace.create(spark)
+    _land(spark, ws, {"a.JSON": json.dumps(org("a")), "b.JSON": '{"id": "b"'})
+    ws.import_tables(ledger=ledger_of(spark, []))
+    first = stream_validate_arrivals(ws, landing_file_stream(spark, ws.landing, max_files_per_trigger=1))
+    assert sorted(r.file_name for r in first.collect()) == ["a.JSON", "b.JSON"]
+    _land(spark, ws, {"c.JSON": json.dumps([{"id": "c", "contact": [{"address": {"use": "home"}}], "name": "C"}])})
+    again = stream_validate_arrivals(ws, landing_file_stream(spark, ws.landing, max_files_per_trigger=1))
+    got = {r.file_name: r.description for r in again.collect()}
+    assert got == {"a.JSON": "Validated successfully", "b.JSON": "Malformed JSON",
+                   "c.JSON": "The address of an organization can never be of use <home>"}
+    verdict_rows = spark.read.parquet(f"{ws.root}/arrival_verdicts").count()
+    assert verdict_rows == 3
+    assert {r.file_name: r.status for r in ws.ledger.read().collect()} == {
+        "a.JSON": "VALIDATION_SUCCESS", "b.JSON": "VALIDATION_FAILED", "c.JSON": "VALIDATION_FAILED"}
