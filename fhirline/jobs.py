@@ -200,6 +200,11 @@ def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stage_durations(_updates(spark, data_dir))
 
 
+def file_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every good status change of each file, numbered in emission order, with its duration."""
+    return reports.file_history(_updates(spark, data_dir))
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.status_transitions(_updates(spark, data_dir))
 

@@ -16,7 +16,7 @@ from fhirline.functions.dates import invalid_date_text
 from fhirline.functions.filenames import route_of
 from fhirline.operators.ledger import dedupe_status_updates, good_updates
 from fhirline.operators.merge import winning_parents
-from fhirline.operators.sequences import consecutive_pairs
+from fhirline.operators.sequences import consecutive_pairs, sequence_numbers
 from fhirline.schemas import NEXT_STAGE, PARENT_VALUE_COLUMNS
 
 
@@ -84,6 +84,23 @@ def status_transitions(updates: DataFrame) -> DataFrame:
     )
 
 
+def file_history(updates: DataFrame) -> DataFrame:
+    """Each file's good status changes in emission order, with how long it held each status.
+
+    `until` is the emission of the file's next change (null for its latest), `seconds` the time
+    between; numbering is spread over range partitions, so a busy file is not one task's work.
+    """
+    good = good_updates(updates).select("file_name", "update_id", "status", "description",
+                                       "emitted_at", "received_at")
+    numbered = sequence_numbers(good, "file_name", ["emitted_at", "update_id"])
+    following = numbered.select("file_name", (F.col("seq") - 1).alias("seq"), F.col("emitted_at").alias("until"))
+    history = numbered.join(following, ["file_name", "seq"], "left")
+    return history.select(
+        "file_name", "seq", "update_id", "status", "description", "emitted_at", "received_at", "until",
+        (_micros_between(F.col("emitted_at"), F.col("until")) / F.lit(1e6)).alias("seconds"),
+    )
+
+
 # ---- staging zone ---------------------------------------------------------------------------
 
 def top_files_by_resources(staged: DataFrame, k: int) -> DataFrame:

@@ -48,3 +48,25 @@ def consecutive_pairs(df: DataFrame, group: str, order: list[str], value: str,
         group, F.col("_lv").alias("prev_value"), F.col("_v").alias("next_value")
     )
     return inner.unionByName(boundary)
+
+
+def sequence_numbers(df: DataFrame, group: str, order: list[str], name: str = "seq",
+                     partitions: int | None = None) -> DataFrame:
+    """Add `name`: the 1-based position of each row in its group, by `order`.
+
+    Each range partition numbers its own rows; a group spread over several partitions adds the
+    row counts of its earlier partitions, taken from a table of one count per (partition, group).
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(spark)
+    ranged = df.repartitionByRange(n, group, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_pid", group).orderBy(*order))
+    )
+    counts = ranged.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", group, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = local.join(offsets, ["_pid", group])
+    return numbered.withColumn(name, (F.col("_local") + F.col("_offset")).cast("int")) \
+        .drop("_pid", "_local", "_offset")

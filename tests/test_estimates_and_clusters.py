@@ -97,3 +97,14 @@ def test_consecutive_pairs_span_partitions(spark):
     got = sorted(map(tuple, consecutive_pairs(df, "g", ["t"], "v", partitions=7).collect()))
     expected = sorted([("hot", f"s{i % 3}", f"s{(i + 1) % 3}") for i in range(499)] + [("a", "x", "y")])
     assert got == expected
+
+
+def test_sequence_numbers_span_partitions(spark):
+    from fhirline.operators.sequences import sequence_numbers
+
+    # Made-up groups: one hot group of 400 rows and two small ones.
+    rows = [("hot", i) for i in range(400)] + [("a", 5), ("a", 1), ("b", 2)]
+    df = spark.createDataFrame(rows, "g string, t int")
+    got = sorted((r.g, r.t, r.seq) for r in sequence_numbers(df, "g", ["t"], partitions=6).collect())
+    expected = sorted([("hot", i, i + 1) for i in range(400)] + [("a", 1, 1), ("a", 5, 2), ("b", 2, 1)])
+    assert got == expected
