@@ -48,11 +48,10 @@ def land_files(ws: Workspace, named: DataFrame, source_root: str | None = None)
         F.lit(source_root.rstrip("/") + "/"), F.regexp_replace("source_path", "^/+", "")
     )
     target = F.concat(F.lit(ws.landing + "/"), F.col("landing_path"))
-    jobs = winners.select("file_name", "landing_path", "original_file_name",
-                          source.alias("source"), target.alias("target"))
-    copied = copy_files(jobs, "source", "target")
-    result = jobs.join(copied, "target").select("file_name", "landing_path", "original_file_name", "ok", "error")
-    return ws.record_outcome("upload_copy", result)
+    copies = winners.select("file_name", "landing_path", "original_file_name",
+                            source.alias("source"), target.alias("target"))
+    copied = copy_files(copies, "source", "target", keep=["file_name", "landing_path", "original_file_name"])
+    return ws.record_outcome("upload_copy", copied.drop("target"))
 
 
 def upload_stage(ws: Workspace, requests: DataFrame, registry: DataFrame, prefix: str = DEFAULT_PREFIX,

@@ -56,6 +56,7 @@ def _write_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _copy_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
+        passed = pdf.drop(columns=["source", "target"])
         oks, errors = [], []
         for source, target in zip(pdf["source"], pdf["target"]):
             try:
@@ -67,7 +68,8 @@ def _copy_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             except Exception as exc:  # a missing or unreadable source fails only its file
                 oks.append(False)
                 errors.append(f"{type(exc).__name__}: {exc}")
-        yield pd.DataFrame({"target": pdf["target"], "ok": oks, "error": errors})
+        result = pd.DataFrame({"target": pdf["target"].to_numpy(), "ok": oks, "error": errors})
+        yield pd.concat([passed.reset_index(drop=True), result], axis=1)
 
 
 def write_files(df: DataFrame, target: str, content: str) -> DataFrame:
@@ -77,11 +79,16 @@ def write_files(df: DataFrame, target: str, content: str) -> DataFrame:
         .mapInPandas(_write_batches, RESULT_SCHEMA)
 
 
-def copy_files(df: DataFrame, source: str, target: str) -> DataFrame:
-    """Copy each row's source URI to its target URI; returns (target, ok, error) per row."""
+def copy_files(df: DataFrame, source: str, target: str, keep: list[str] | None = None) -> DataFrame:
+    """Copy each row's source URI to its target URI.
+
+    Returns the `keep` columns (text) of each row with (target, ok, error).
+    """
     ship_package(df.sparkSession)
-    return df.select(F.col(source).alias("source"), F.col(target).alias("target")) \
-        .mapInPandas(_copy_batches, RESULT_SCHEMA)
+    keep = keep or []
+    schema = ", ".join([f"`{c}` string" for c in keep] + [RESULT_SCHEMA])
+    return df.select(*keep, F.col(source).alias("source"), F.col(target).alias("target")) \
+        .mapInPandas(_copy_batches, schema)
 
 
 def _remove_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
