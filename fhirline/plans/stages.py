@@ -89,8 +89,9 @@ def ingest_stage(ws: Workspace, landed: DataFrame, now: dt.datetime | None = Non
     """
     now = clock(now)
     ledger = ws.ledger.read()
+    # Cached without the raw text: the check, the staging write and the outcome reuse one parse.
     parsed = parse_documents(_batch_documents(landed, ledger, "ingestion", retry)) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .select("path", "file_name", "doc_status", "resources").persist(StorageLevel.MEMORY_AND_DISK)
     bad = parsed.where(~F.col("doc_status").isin(DOC_OK, DOC_EMPTY)).select("file_name")
     bad_count = bad.count()
     if bad_count == 0:
