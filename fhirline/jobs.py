@@ -317,22 +317,22 @@ def _workspace(spark: SparkSession) -> Workspace:
 def validate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts of the landed files awaiting validation, recorded in a new ledger version."""
     ws = _workspace(spark)
-    ws.import_tables(ledger=_ledger(spark, data_dir))
+    ws.start_from(ledger=_ledger(spark, data_dir))
     return stages.validate_stage(ws, _landed(spark, data_dir))
 
 
 def ingest_validated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every validated landed file (or none) and record the batch outcome."""
     ws = _workspace(spark)
-    ws.import_tables(ledger=_ledger(spark, data_dir))
+    ws.start_from(ledger=_ledger(spark, data_dir))
     return stages.ingest_stage(ws, _landed(spark, data_dir))
 
 
 def load_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged rows of ingested files into both tables after all checks."""
     ws = _workspace(spark)
-    ws.import_tables(ledger=_ledger(spark, data_dir), organization=_org(spark, data_dir),
-                     qualification=_quals(spark, data_dir))
+    ws.start_from(ledger=_ledger(spark, data_dir), organization=_org(spark, data_dir),
+                  qualification=_quals(spark, data_dir))
     return stages.load_stage(ws, _staged(spark, data_dir))
 
 
@@ -348,8 +348,9 @@ def sensor_manifest(spark: SparkSession, data_dir: str, action: str = DEFAULT_AC
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the listed documents in a new workspace and drive them through all stages."""
     ws = _workspace(spark)
-    ws.import_tables(ledger=_ledger(spark, data_dir), organization=_org(spark, data_dir),
-                     qualification=_quals(spark, data_dir), staged=_staged(spark, data_dir))
+    ws.start_from(ledger=_ledger(spark, data_dir), organization=_org(spark, data_dir),
+                  qualification=_quals(spark, data_dir))
+    ws.import_tables(staged=_staged(spark, data_dir))
     ws.land_documents(_landed(spark, data_dir))
     return pipeline.run_all_stages(ws)
 
@@ -374,7 +375,7 @@ def scan_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_organization_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged batch into the organization table and publish it as its next version."""
     ws = _workspace(spark)
-    ws.import_tables(organization=_org(spark, data_dir))
+    ws.start_from(organization=_org(spark, data_dir))
     snapshot.publish_merged_organizations(ws.organization, _staged(spark, data_dir))
     return snapshot.read_with_version(ws.organization).select(*parent_row_columns(), "version")
 
@@ -401,7 +402,7 @@ def stream_ledger_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_validate_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One verdict per landed Organization document, judged as the listing streams in."""
     ws = _workspace(spark)
-    ws.import_tables(ledger=_ledger(spark, data_dir))
+    ws.start_from(ledger=_ledger(spark, data_dir))
     return arrivals.stream_validate_arrivals(ws, _table_stream(spark, data_dir, "landed_files"))
 
 

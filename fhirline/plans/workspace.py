@@ -79,6 +79,16 @@ class Workspace:
         result = write_files(landed.select(target.alias("target"), "content"), "target", "content")
         return self.record_outcome("landing_copy", result)
 
+    def start_from(self, ledger: DataFrame | None = None, organization: DataFrame | None = None,
+                   qualification: DataFrame | None = None) -> None:
+        """Read existing tables as the state before this workspace's first versions (no copy)."""
+        if ledger is not None:
+            self.ledger.start_from(ledger.select(*LEDGER_SCHEMA.fieldNames()))
+        if organization is not None:
+            self.organization.start_from(organization.select(*PARENT_COLUMNS))
+        if qualification is not None:
+            self.qualification.start_from(qualification.select(*QUALIFICATION_SCHEMA.fieldNames()))
+
     def import_tables(self, ledger: DataFrame | None = None, organization: DataFrame | None = None,
                       qualification: DataFrame | None = None, staged: DataFrame | None = None) -> None:
         """Take existing tables as the workspace's first versions (and staging zone)."""

@@ -20,6 +20,11 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.base: DataFrame | None = None
+
+    def start_from(self, table: DataFrame) -> None:
+        """Read `table` as the content before the first version, without copying it."""
+        self.base = table
 
     def _committed(self) -> list[int]:
         out = []
@@ -39,6 +44,8 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The newest committed version (or the one asked for); empty when none exists."""
         v = self.latest_version() if version is None else version
+        if v is None and self.base is not None:
+            return self.base
         if v is None:
             if self.schema is None:
                 raise FileNotFoundError(f"no committed version under {self.root}")
