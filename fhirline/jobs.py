@@ -400,7 +400,7 @@ def stream_ledger_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_validate_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One verdict per landed Organization document, judged as the listing streams in."""
+    """One verdict per landed Organization document, given as the listing streams in."""
     ws = _workspace(spark)
     ws.start_from(ledger=_ledger(spark, data_dir))
     return arrivals.stream_validate_arrivals(ws, _table_stream(spark, data_dir, "landed_files"))

@@ -62,7 +62,7 @@ def validate_stage(ws: Workspace, landed: DataFrame, now: dt.datetime | None = N
                    retry: bool = False) -> DataFrame:
     """One verdict per landed file awaiting validation; recorded in the ledger.
 
-    The whole document is parsed and judged inside its own row, so this stage has no shuffle
+    The whole document is parsed and checked inside its own row, so this stage has no shuffle
     beyond the join that picks the batch.
     """
     now = clock(now)

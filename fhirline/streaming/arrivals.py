@@ -1,8 +1,8 @@
 """Validating landed documents as they arrive.
 
-Each micro-batch judges its documents in place (the whole file is parsed inside its row), writes
-the verdicts under its batch id (a replayed batch overwrites itself), and upserts the files'
-statuses into the ledger. The stream checkpoint records which source files were consumed, so a
+Each micro-batch gives its documents their verdicts in place (the whole file is parsed inside
+its row), writes the verdicts under its batch id (a replayed batch overwrites itself), and
+upserts the files' statuses into the ledger. The stream checkpoint records which source files were consumed, so a
 restart neither skips nor repeats a file.
 """
 
@@ -29,7 +29,7 @@ class ArrivalValidator:
         self.now = now
         self.verdicts = f"{ws.root}/arrival_verdicts"
 
-    def judge(self, batch: DataFrame) -> DataFrame:
+    def verdicts_of(self, batch: DataFrame) -> DataFrame:
         docs = parse_documents(batch.where(is_organization_file(F.col("path"))))
         description = document_verdict()
         return docs.select(
@@ -38,7 +38,7 @@ class ArrivalValidator:
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        verdicts = self.judge(batch)
+        verdicts = self.verdicts_of(batch)
         target = f"{self.verdicts}/batch_id={batch_id}"
         verdicts.write.mode("overwrite").parquet(target)
         written = self.ws.spark.read.parquet(target)
