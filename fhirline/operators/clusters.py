@@ -3,7 +3,9 @@
 The graph is kept bipartite (organization id -- identifier) so no pair of ids is ever
 materialized, even when one identifier is shared by a large share of all organizations.
 Labels shrink to the least id reachable: each round takes the least label per identifier and
-then the least label per id, both as grouped minimums with map-side partial aggregation.
+then the least label per id, both as grouped minimums with map-side partial aggregation, and
+then lets every id take the label of its label (pointer jumping), so a long chain of linked ids
+collapses in about log(length) rounds instead of one round per link.
 Each round's labels are checkpointed to the cluster's checkpoint directory, so lineage stays
 short and a lost executor never replays earlier rounds.
 """
@@ -32,7 +34,11 @@ def connected_components(memberships: DataFrame, node: str = "id", link: str = "
     for _ in range(MAX_ROUNDS):
         per_link = edges.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
         proposed = edges.join(per_link, "k").groupBy("n").agg(F.min("kl").alias("label"))
-        fresh = proposed.checkpoint()
+        target = proposed.select(F.col("n").alias("_t"), F.col("label").alias("_tl"))
+        jumped = proposed.join(target, proposed["label"] == target["_t"], "left").select(
+            "n", F.least(F.col("label"), F.coalesce(F.col("_tl"), F.col("label"))).alias("label")
+        )
+        fresh = jumped.checkpoint()
         changed = fresh.alias("a").join(labels.alias("b"), "n") \
             .where(F.col("a.label") < F.col("b.label")).limit(1).count()
         labels = fresh

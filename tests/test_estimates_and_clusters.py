@@ -108,3 +108,11 @@ def test_sequence_numbers_span_partitions(spark):
     got = sorted((r.g, r.t, r.seq) for r in sequence_numbers(df, "g", ["t"], partitions=6).collect())
     expected = sorted([("hot", i, i + 1) for i in range(400)] + [("a", 1, 1), ("a", 5, 2), ("b", 2, 1)])
     assert got == expected
+
+
+def test_clusters_collapse_long_chains(spark):
+    # Made-up chain: id c{i} shares identifier value {i} with c{i+1}, 60 ids in one component.
+    claims = [("s", str(i), f"c{i:02d}") for i in range(59)] + [("s", str(i), f"c{i + 1:02d}") for i in range(59)]
+    pairs = spark.createDataFrame(claims, "system string, value string, id string")
+    got = {r.id: (r.cluster, r.size) for r in org_duplicate_clusters(pairs).collect()}
+    assert got == {f"c{i:02d}": ("c00", 60) for i in range(60)}
