@@ -224,3 +224,20 @@ def test_arrivals_restart_neither_skips_nor_repeats(spark):
     assert verdict_rows == 3
     assert {r.file_name: r.status for r in ws.ledger.read().collect()} == {
         "a.JSON": "VALIDATION_SUCCESS", "b.JSON": "VALIDATION_FAILED", "c.JSON": "VALIDATION_FAILED"}
+
+
+def test_windowed_stream_counts_ignore_batching(spark, tmp_path):
+    from fhirline.streaming.status_counts import stream_status_counts
+
+    folder = data_dir("odd")
+    updates = read_table(spark, folder, "status_updates")
+    whole_dir = str(tmp_path / "whole")
+    _split_table(spark, updates.withColumn("_part", F.lit(0)), whole_dir, 1)
+    expected = sorted(map(tuple, stream_status_counts(Workspace.create(spark),
+                                                      table_stream(spark, whole_dir, updates.schema)).collect()))
+    feed_dir = str(tmp_path / "feed")
+    parts = updates.withColumn("_part", F.pmod(F.xxhash64("received_at", "update_id"), F.lit(4)))
+    _split_table(spark, parts, feed_dir, 4)
+    ws = Workspace.create(spark)
+    split = stream_status_counts(ws, table_stream(spark, feed_dir, updates.schema, max_files_per_trigger=1))
+    assert sorted(map(tuple, split.collect())) == expected
