@@ -1,7 +1,7 @@
 """Windowed counts of the ledger change feed, read as a stream, late deliveries included.
 
 Messages count by the hour (or day) they were emitted, once per update id at its first
-receipt. Each micro-batch is parsed once and logged, partitioned by day of emission; the
+receipt. Each micro-batch is parsed once and logged, partitioned by month of emission; the
 windows it touches (those of every copy of its update ids) are recomputed from the logged
 messages and replace their earlier rows in the result table. Results equal the batch count over
 the whole feed however the stream is split, however late a message arrives, and across
@@ -37,15 +37,15 @@ class WindowedFeedCounts:
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_updates(batch.select(*FEED_COLUMNS)).select(*PARSED_COLUMNS)
-        parsed.withColumn("day", F.to_date("emitted_at")).write.mode("overwrite") \
-            .partitionBy("day").parquet(f"{self.log}/batch_id={batch_id}")
+        parsed.withColumn("month", F.date_format("emitted_at", "yyyy-MM")).write.mode("overwrite") \
+            .partitionBy("month").parquet(f"{self.log}/batch_id={batch_id}")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._append(batch, batch_id)
         log = self.ws.spark.read.parquet(self.log)
         copies = log.join(batch.select("update_id").distinct(), "update_id", "left_semi")
-        touched = copies.select(self.window_of(F.col("emitted_at")).alias("window_start"), "day").distinct()
-        in_touched = log.join(touched.select("day").distinct(), "day", "left_semi") \
+        touched = copies.select(self.window_of(F.col("emitted_at")).alias("window_start"), "month").distinct()
+        in_touched = log.join(touched.select("month").distinct(), "month", "left_semi") \
             .withColumn("window_start", self.window_of(F.col("emitted_at"))) \
             .join(touched.select("window_start"), "window_start", "left_semi")
         involved = log.join(in_touched.select("update_id").distinct(), "update_id", "left_semi")
