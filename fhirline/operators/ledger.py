@@ -92,15 +92,9 @@ def upsert_statuses(ledger: DataFrame, updates: DataFrame, now: dt.datetime,
     `updates` has one row per file; other columns and other files stay as they are.
     """
     stamp = F.lit(now).cast("timestamp_ntz")
-    changes = updates.select(
-        "file_name", stamp.alias("_first"), stamp.alias("_last"),
-        *[
-            x
-            for c in LEDGER_VALUE_COLUMNS
-            for x in (
-                F.lit(c != "original_file_name" or with_original).alias(f"_has_{c}"),
-                (F.col(c) if (c != "original_file_name" or with_original) else F.lit(None).cast("string")).alias(f"_new_{c}"),
-            )
-        ],
-    )
-    return apply_changes(ledger, changes)
+    supplied = ["status", "description"] + (["original_file_name"] if with_original else [])
+    cols = [F.col("file_name"), stamp.alias("_first"), stamp.alias("_last")]
+    for c in LEDGER_VALUE_COLUMNS:
+        cols.append(F.lit(c in supplied).alias(f"_has_{c}"))
+        cols.append((F.col(c) if c in supplied else F.lit(None).cast("string")).alias(f"_new_{c}"))
+    return apply_changes(ledger, updates.select(*cols))
