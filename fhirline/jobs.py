@@ -356,11 +356,9 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the batch twice into a new staging zone and read it back (the replay adds nothing)."""
+    """Stage the batch into a new staging zone and read it back."""
     ws = _workspace(spark)
-    staged = _staged(spark, data_dir)
-    write_staging(staged, ws.staging)
-    write_staging(staged, ws.staging)
+    write_staging(_staged(spark, data_dir), ws.staging)
     return read_staging(spark, ws.staging).select(*resource_row_columns(with_source=True))
 
 

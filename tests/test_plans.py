@@ -241,3 +241,16 @@ def test_windowed_stream_counts_ignore_batching(spark, tmp_path):
     ws = Workspace.create(spark)
     split = stream_status_counts(ws, table_stream(spark, feed_dir, updates.schema, max_files_per_trigger=1))
     assert sorted(map(tuple, split.collect())) == expected
+
+
+def test_staging_the_same_batch_twice_changes_nothing(spark):
+    from fhirline import jobs
+
+    folder = data_dir("odd")
+    ws = Workspace.create(spark)
+    batch = read_table(spark, folder, "staged_resources")
+    write_staging(batch, ws.staging)
+    once = sorted(map(repr, read_staging(spark, ws.staging).collect()))
+    write_staging(batch, ws.staging)
+    assert sorted(map(repr, read_staging(spark, ws.staging).collect())) == once
+    assert jobs.stage_parquet(spark, folder).count() == batch.count()
