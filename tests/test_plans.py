@@ -254,3 +254,13 @@ def test_staging_the_same_batch_twice_changes_nothing(spark):
     write_staging(batch, ws.staging)
     assert sorted(map(repr, read_staging(spark, ws.staging).collect())) == once
     assert jobs.stage_parquet(spark, folder).count() == batch.count()
+
+
+def test_inputs_outside_an_owned_workspace_are_never_removed(spark):
+    made = Workspace.create(spark)
+    _land(spark, made, {"keep.JSON": json.dumps([org("k")])})
+    opened = Workspace(spark, made.root, owned=False)
+    opened.import_tables(ledger=ledger_of(spark, [("keep.JSON", "VALIDATION_SUCCESS")]))
+    out = {r.file_name: r.status for r in ingest_stage(opened, read_landing_zone(spark, opened.landing)).collect()}
+    assert out == {"keep.JSON": "INGESTION_SUCCESS"}
+    assert [r.path.rsplit("/", 1)[-1] for r in read_landing_zone(spark, opened.landing).collect()] == ["keep.JSON"]
