@@ -174,7 +174,7 @@ def test_database_export_is_idempotent(spark):
     merged = upsert_organizations(batch, spark.createDataFrame([], batch.select(
         "id", "resourceType", "identifier", "active", "type", "name", "alias", "description", "contact").schema))
     export_tables(merged, winning_children(batch), url)
-    export_tables(merged, winning_children(batch), url)
+    export_tables(merged, winning_children(batch), url, max_connections=2)
     orgs, quals = read_exported(spark, url)
     assert sorted((r.id, r.name, r.alias) for r in orgs.collect()) == [("a", "A", '["x"]'), ("b", "it's B", "null")]
     assert [(r.id, r.organization_id) for r in quals.collect()] == [("q", "a")]
