@@ -116,3 +116,14 @@ def test_clusters_collapse_long_chains(spark):
     pairs = spark.createDataFrame(claims, "system string, value string, id string")
     got = {r.id: (r.cluster, r.size) for r in org_duplicate_clusters(pairs).collect()}
     assert got == {f"c{i:02d}": ("c00", 60) for i in range(60)}
+
+
+def test_sequences_with_more_partitions_than_rows(spark):
+    from fhirline.operators.sequences import consecutive_pairs, sequence_numbers
+
+    # Made-up rows: fewer rows than partitions, so some range partitions stay empty.
+    df = spark.createDataFrame([("g", 3, "c"), ("g", 1, "a"), ("g", 2, "b"), ("h", 1, "x")], "g string, t int, v string")
+    pairs = sorted(map(tuple, consecutive_pairs(df, "g", ["t"], "v", partitions=20).collect()))
+    assert pairs == [("g", "a", "b"), ("g", "b", "c")]
+    seq = sorted((r.g, r.t, r.seq) for r in sequence_numbers(df, "g", ["t"], partitions=20).collect())
+    assert seq == [("g", 1, 1), ("g", 2, 2), ("g", 3, 3), ("h", 1, 1)]
