@@ -88,7 +88,9 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     rows = saved(hashed.mapInArrow(suspect, f"doc_id {id_type}, text_sha256 string, suspect boolean"), "text-hashes")
     alone = rows.where("not suspect").select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
     suspects = rows.where("suspect").drop("suspect")
-    groups = suspects.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # Groups are a table of their own, so that the join can split the rows of a text with very many copies.
+    groups = saved(suspects.groupBy("text_sha256").agg(
+        F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")), "text-groups")
     grouped = suspects.join(groups, "text_sha256").select(alone.columns)
     return alone.unionByName(grouped).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
