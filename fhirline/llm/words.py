@@ -84,8 +84,11 @@ def pieces(texts: pa.Array | pa.ChunkedArray, size: int = 1 << 20) -> Iterator[t
 
 
 def split_words(texts: pa.Array, word_bytes: np.ndarray = LETTERS_AND_DIGITS,
-                case: np.ndarray = ASCII_LOWER) -> Words:
-    """Words of large_string texts without nulls: runs of `word_bytes`, their bytes mapped by `case`."""
+                case: np.ndarray = ASCII_LOWER, apart: np.ndarray | None = None) -> Words:
+    """Words of large_string texts without nulls: runs of `word_bytes`, their bytes mapped by `case`.
+
+    `apart` gives bytes of two kinds, 1 and 2 (0: neither); a word also ends where these meet.
+    """
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     body = texts.buffers()[2]
     data = np.frombuffer(body, np.uint8)[offsets[0]:offsets[-1]] if body is not None else np.empty(0, np.uint8)
@@ -100,6 +103,10 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = LETTERS_AND_DIGITS,
     before[offsets[offsets < n]] = False
     after = np.concatenate([inside[1:], [False]])
     after[offsets[offsets > 0] - 1] = False
+    if apart is not None:
+        kinds = apart[data]
+        joints = np.flatnonzero((kinds[:-1] ^ kinds[1:]) == 3)
+        after[joints] = before[joints + 1] = False
     begin, end = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
     powers, inverse = _power_tables(n)
     sums = _BYTE_CODE[data]
