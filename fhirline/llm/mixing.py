@@ -109,7 +109,8 @@ def draw_mix(rows: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) ->
 
     dealt = sources.where("slots > 0").select("number", "slots", "blocks").mapInPandas(
         deal, "number int, blocks long, shard long, first long, count long")
-    drawn = dealt.repartition("number", "shard").select(
+    # A row here becomes hundreds of slots, so the number of tasks follows the slots, not the rows.
+    drawn = dealt.repartition(shards // 16 + 1, "number", "shard").select(
         "number", "blocks", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)).alias("slot")).select(
         "number", block_of("slot", "blocks", "number").alias("block")).groupBy("number", "block").agg(F.count(F.lit(1)).alias("times"))
 
@@ -127,7 +128,7 @@ def draw_mix(rows: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) ->
 
     last = F.floor((F.col("start") + F.col("size") - 1) / block_words)
     cut = placed.where("size > 0").select("row", "number", "start", "size", F.explode(
-        F.sequence(F.floor(F.col("start") / block_words), last)).alias("block")).join(drawn, ["number", "block"])
+        F.sequence(F.floor(F.col("start") / block_words), last)).alias("block")).join(drawn.hint("merge"), ["number", "block"])
     first = F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0))
     end = F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size"))
     parts = cut.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(first.alias("first"), end.alias("end"), "times"))).alias("parts"))
