@@ -205,11 +205,14 @@ def locate_records(packages: DataFrame) -> DataFrame:
                     [pa.array([path] * len(entries)), pa.array([first + e["offset"] for e in entries]),
                      pa.array([e["length"] for e in entries])], ["path", "at", "length"])
 
-    return packages.select("path").repartition("path").mapInArrow(locate, "path string, at long, length long")
+    return packages.select("path").repartition(max(1, packages.count()), "path").mapInArrow(locate, "path string, at long, length long")
 
 
-def read_records(places: DataFrame) -> DataFrame:
-    """The WARC records at the given places: RECORD_SCHEMA. Revisits have an empty payload."""
+def read_records(places: DataFrame, tasks: int) -> DataFrame:
+    """The WARC records at the given places, read by `tasks` tasks: RECORD_SCHEMA.
+
+    Revisits have an empty payload.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(f.split()[0], pa.binary() if f.endswith("binary") else pa.string()) for f in RECORD_SCHEMA.split(", ")])
@@ -228,7 +231,7 @@ def read_records(places: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*parsed), schema)], schema=schema)
                 i = j
 
-    return places.repartitionByRange("path", "at").sortWithinPartitions("path", "at").mapInArrow(read, RECORD_SCHEMA)
+    return places.repartitionByRange(tasks, "path", "at").sortWithinPartitions("path", "at").mapInArrow(read, RECORD_SCHEMA)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +239,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = with_revisits(read_table(spark, data_dir, "pages").select("page_id", "url", "html"), "page_id", "html")
     packages = write_archives(pages, new_folder(spark, "archives"), "page_id", "url", "html")
     number = lambda c: F.substring_index(c, ":", -1).try_cast("long")
-    records = saved(read_records(locate_records(packages)).select(
+    records = saved(read_records(locate_records(packages), max(1, packages.count())).select(
         number("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest"), "record_type", number("refers_to").alias("refers_to")), "records")
     stored = records.where("record_type = 'response'")
