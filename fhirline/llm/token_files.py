@@ -181,7 +181,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             [{"path": path, "first_id": numbers[0], "documents": len(numbers), "ids": sum(counts)}],
             pa.schema([("path", pa.string()), ("first_id", pa.int64()), ("documents", pa.int64()), ("ids", pa.int64())]))
 
-    ordered = docs.repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     # The list of files is written at once: a task that runs again leaves a file that no list names.
     return saved(ordered.mapInArrow(write, FILE_SCHEMA), "token-file-list")
 
@@ -235,7 +235,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                          pa.array([file.ids(i).tobytes() for i in range(a, a + len(part))], pa.binary())],
                         ["doc_id", "start", "n_tokens", "ids"])
 
-    return starts.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    return starts.repartition(max(1, files.count()), "path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
