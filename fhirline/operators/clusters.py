@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from fhirline.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
-
 
 def connected_components(memberships: DataFrame, node: str = "id", link: str = "link") -> DataFrame:
     """(node, label, size) for nodes sharing a link value with another node.
@@ -31,7 +29,7 @@ def connected_components(memberships: DataFrame, node: str = "id", link: str = "
     shared = edges.groupBy("k").agg(F.count(F.lit(1)).alias("_m")).where(F.col("_m") >= 2).select("k")
     edges = edges.join(shared, "k", "left_semi").checkpoint()
     labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:  # labels only shrink, so they settle
         per_link = edges.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
         proposed = edges.join(per_link, "k").groupBy("n").agg(F.min("kl").alias("label"))
         target = proposed.select(F.col("n").alias("_t"), F.col("label").alias("_tl"))
