@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fhirline.llm import bit_slices
@@ -34,7 +34,11 @@ SAMPLES = BANDS * ROWS
 FREQUENCY_BITS = 18
 SLICES = 64
 #: Members of a bucket that the others are compared with in a round after the first.
-LEADERS = 8
+LEADERS = 4
+#: Two texts are read and compared only if at most this many of their samples differ, by four bits
+#: of each. At a similarity of 0.8, 12 differ on average, and more than 34 with a probability below 1e-9.
+MOST_DIFFERENT = 34
+PRINTS = [f"print_{i}" for i in range(4)]
 
 _random = np.random.Generator(np.random.PCG64(11))
 _MULTIPLIERS = _random.integers(1, 2**63, SAMPLES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -96,7 +100,10 @@ def _order_key(words: Words, salt: int) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, weights) -> DataFrame:
-    """(doc_id, key_1, key_2, bands) of every text with a word; equal keys mean the same words in the same order."""
+    """(doc_id, key_1, key_2, bands, print_0 to print_3) of every text with a word.
+
+    Equal keys mean the same words in the same order; the prints hold four bits of every sample.
+    """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,9 +111,12 @@ def sketches(docs: DataFrame, weights) -> DataFrame:
                 words = split_words(pc.utf8_lower(some))
                 runs, first = shingles(words, SHINGLE)
                 filled, bands = np.flatnonzero(words.counts), []
-                for i in filled:
+                prints = np.zeros((len(filled), 4), np.uint64)
+                for at, i in enumerate(filled):
                     own, times = np.unique(runs[first[i]:first[i + 1]], return_counts=True)
                     drawn = samples(own, times * weights.value[_frequency_group(own)]).reshape(BANDS, ROWS)
+                    nibbles = (drawn.reshape(4, 16) & np.uint64(15)) << (np.arange(16, dtype=np.uint64) * np.uint64(4))
+                    prints[at] = np.bitwise_or.reduce(nibbles, axis=1)
                     band = np.arange(BANDS, dtype=np.uint64)
                     for j in range(ROWS):
                         band = mix(band + drawn[:, j])
@@ -114,11 +124,23 @@ def sketches(docs: DataFrame, weights) -> DataFrame:
                 flat = np.concatenate(bands) if bands else np.empty(0, np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(filled + row)), pa.array(_order_key(words, 1)[filled]), pa.array(_order_key(words, 2)[filled]),
-                     pa.ListArray.from_arrays(pa.array(np.arange(len(filled) + 1) * BANDS, pa.int32()), pa.array(flat))],
-                    ["doc_id", "key_1", "key_2", "bands"])
+                     pa.ListArray.from_arrays(pa.array(np.arange(len(filled) + 1) * BANDS, pa.int32()), pa.array(flat)),
+                     *(pa.array(np.ascontiguousarray(c).view(np.int64)) for c in prints.T)],
+                    ["doc_id", "key_1", "key_2", "bands", *PRINTS])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(sketch, f"doc_id {kind}, key_1 long, key_2 long, bands array<long>")
+    return docs.mapInArrow(sketch, f"doc_id {kind}, key_1 long, key_2 long, bands array<long>, " + ", ".join(f"{c} long" for c in PRINTS))
+
+
+def different_samples(other: str) -> Column:
+    """How many samples differ between a row's prints and those in the struct column `other`."""
+    total = F.lit(0)
+    for name in PRINTS:
+        bits = F.col(name).bitwiseXOR(F.col(f"{other}.{name}"))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        total = total + F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    return total
 
 
 def similarities(first: pa.Array, second: pa.Array, weights: np.ndarray) -> list[float]:
@@ -154,9 +176,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     named = docs.where("doc_id is not null")
     weights = spark.sparkContext.broadcast(rarity(named.select("text")))
     sketched = saved(sketches(named, weights), "sketches")
-    texts = saved(sketched.groupBy("key_1", "key_2").agg(F.min("doc_id").alias("text_id"), F.first("bands").alias("bands")), "distinct-texts")
-    buckets = texts.select("text_id", F.posexplode("bands").alias("band", "value")).select(
-        "text_id", F.xxhash64("band", "value").alias("bucket"))
+    texts = saved(sketched.groupBy("key_1", "key_2").agg(F.min("doc_id").alias("text_id"), F.first("bands").alias("bands"),
+                                                             *(F.first(c).alias(c) for c in PRINTS)), "distinct-texts")
+    buckets = texts.select("text_id", *PRINTS, F.posexplode("bands").alias("band", "value")).select(
+        "text_id", *PRINTS, F.xxhash64("band", "value").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("text_id").alias("a"), F.max("text_id").alias("b")).where("a <> b").select("bucket")
     members = saved(buckets.join(shared, "bucket"), "buckets")
     bodies = saved(named.join(members.select(F.col("text_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
@@ -171,11 +194,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     while True:
         rows = members.withColumn("label", F.col("text_id")) if labels is None else members.join(labels, "text_id", "left").withColumn(
             "label", F.coalesce("label", "text_id"))
-        order = F.xxhash64("text_id", "bucket", F.lit(turn))
+        # One order for all buckets, so that a large group has the same leaders in each and few pairs.
+        order = F.xxhash64("text_id", F.lit(turn))
         leaders = rows.groupBy("bucket", F.pmod(order, F.lit(LEADERS if turn else 1)).alias("part")).agg(
-            F.min_by(F.struct(F.col("text_id").alias("leader"), F.col("label").alias("leader_label")), order).alias("l")).select("bucket", "l.*")
-        pairs = rows.join(leaders, "bucket").where("label <> leader_label").select(
-            F.least("text_id", "leader").alias("a"), F.greatest("text_id", "leader").alias("b")).distinct()
+            F.min_by(F.struct("text_id", "label", *PRINTS), order).alias("leader")).select("bucket", "leader")
+        alike = (F.col("label") != F.col("leader.label")) & (different_samples("leader") <= MOST_DIFFERENT)
+        pairs = rows.join(leaders, (rows["bucket"] == leaders["bucket"]) & alike).select(
+            F.least("text_id", "leader.text_id").alias("a"), F.greatest("text_id", "leader.text_id").alias("b")).distinct()
         side = lambda c: bodies.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
         found = saved(pairs.join(side("a"), "a").join(side("b"), "b").where(similarity("text_a", "text_b") >= threshold).select("a", "b"), "links")
         if turn and found.isEmpty():
