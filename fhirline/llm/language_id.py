@@ -53,7 +53,8 @@ def train(labelled: DataFrame, vocabulary_path: str, id_column: str = "doc_id",
     rows = labelled.select(F.col(id_column).cast("string").alias("id"), F.col(text_column).alias("text"),
                            F.col(language_column).cast("string").alias("lang")).where("text is not null and lang is not null")
     found = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    vocabulary, languages = P.read_pieces(vocabulary_path), sorted(found)
+    # Pieces that span several words never occur within one.
+    vocabulary, languages = [p for p in P.read_pieces(vocabulary_path) if P.WORD_START not in p[1:]], sorted(found)
     counts = np.full((len(vocabulary) + 1, len(languages)), SMOOTHING)
     if languages:
         share = F.create_map(*[F.lit(x) for k, n in found.items() for x in (k, min(1.0, per_language / n))])

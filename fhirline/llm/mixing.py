@@ -147,26 +147,28 @@ def mixed_texts(docs: DataFrame, seed: int = 0) -> DataFrame:
     parts = draw_mix(kept.select(F.col("_row").alias("row"), "doc_id", "source", F.col("_size").alias("size")), seed=seed) \
         .where("parts is not null").select(F.col("row").alias("_row"), F.col("parts").alias("_parts"))
 
-    @F.arrow_udf("array<string>")
-    def takes(texts: pa.Array, parts: pa.Array) -> pa.Array:
-        out = []
-        for row, some in pieces(texts):
-            words = split_words(some, BETWEEN_SPACES, AS_IS)
-            for i, ranges in enumerate(parts.slice(row, len(some)).to_pylist()):
-                own, turns = words.first[i], []
-                for turn in range(1, max(r["times"] for r in ranges) + 1):
-                    joined: list[list[int]] = []
-                    for r in ranges:
-                        if r["times"] >= turn and joined and joined[-1][1] == r["first"]:
-                            joined[-1][1] = r["end"]
-                        elif r["times"] >= turn:
-                            joined.append([r["first"], r["end"]])
-                    turns.append("\n".join(
-                        words.data[words.begin[own + a]:words.end[own + b - 1]].tobytes().decode() for a, b in joined))
-                out.append(turns)
-        return pa.array(out, pa.list_(pa.string()))
-
-    mixed = kept.join(parts, "_row").withColumn("text", F.explode(takes("text", "_parts")))
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, some in pieces(batch.column("text")):
+                words = split_words(some, BETWEEN_SPACES, AS_IS)
+                rows, texts = [], []
+                for i, ranges in enumerate(batch.column("_parts").slice(row, len(some)).to_pylist()):
+                    own = words.first[i]
+                    for turn in range(1, max(r["times"] for r in ranges) + 1):
+                        joined: list[list[int]] = []
+                        for r in ranges:
+                            if r["times"] >= turn and joined and joined[-1][1] == r["first"]:
+                                joined[-1][1] = r["end"]
+                            elif r["times"] >= turn:
+                                joined.append([r["first"], r["end"]])
+                        rows.append(row + i)
+                        texts.append("\n".join(
+                            words.data[words.begin[own + a]:words.end[own + b - 1]].tobytes().decode() for a, b in joined))
+                at = pa.array(rows, pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(texts, pa.string()) if name == "text" else batch.column(name).take(at) for name in names], names)
+
+    mixed = kept.join(parts, "_row").select(*names, "_parts").mapInArrow(take, docs.schema)
     if "n_chars" in names:
         mixed = mixed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return mixed.select(names)

@@ -158,7 +158,7 @@ def word_memory(name: str, width: int, dtype: str) -> WordMemory:
     """This worker's memory for the values called `name`; those of any other name are forgotten."""
     if name not in _memories:
         _memories.clear()
-        _memories[name] = WordMemory(width, dtype)
+        _memories[name] = WordMemory(width, dtype, 1_000_000 // width)
     return _memories[name]
 
 
