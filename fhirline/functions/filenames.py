@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fhirline.functions.times import compact_text
 from fhirline.schemas import FILE_NAME_PATTERN
 
 PARTS = ["prefix", "process", "subprocess", "stamp", "hash", "file_format"]
@@ -40,7 +41,7 @@ def file_stem(prefix: str, process: Column, subprocess: Column, requested_at: Co
     """'{prefix}_{process}_{subprocess}_{yyyyMMddHHmmss}'; null when any part is null."""
     return F.concat(
         F.lit(prefix), F.lit("_"), process, F.lit("_"), subprocess, F.lit("_"),
-        F.date_format(requested_at, "yyyyMMddHHmmss"),
+        compact_text(requested_at),
     )
 
 
@@ -64,9 +65,10 @@ def stamp_time(stamp: Column) -> Column:
     def part(start: int, length: int) -> Column:
         return F.substring(stamp, start, length).cast("int")
 
-    return F.try_make_timestamp_ntz(
+    time = F.try_make_timestamp_ntz(
         part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), part(13, 2).cast("decimal(16,6)")
     )
+    return F.when(part(13, 2) < 60, time)  # second 60 would be read as the next minute
 
 
 def route_of(name: Column) -> Column:

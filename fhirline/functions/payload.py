@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fhirline.functions.jsontext import end_mark, marked_array
 from fhirline.schemas import LEDGER_VALUE_COLUMNS, STATUSES
 
 REASON_MALFORMED = "malformed"
@@ -25,7 +26,10 @@ def parse_updates(updates: DataFrame, payload: str = "payload") -> DataFrame:
 
     Added columns: file_name, and for each ledger value column `<c>` its text and `has_<c>`.
     """
-    v = F.try_parse_json(F.col(payload))
+    text = F.col(payload)
+    marked = F.try_parse_json(marked_array(text))
+    one_value = F.try_variant_get(marked, "$[1]", "string") == end_mark(text)
+    v = F.when(one_value, F.variant_get(marked, "$[0]", "variant"))
     is_object = F.coalesce(_kind(v).startswith("OBJECT"), F.lit(False))
     name_v = F.variant_get(v, "$.file_name", "variant")
     name_ok = (

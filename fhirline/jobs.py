@@ -24,13 +24,15 @@ from fhirline.schemas import DEFAULT_PREFIX
 from fhirline.sources.jdbc import read_jdbc_table
 from fhirline.sources.landing import scan_resources
 from fhirline.sources.staging import read_staging, write_staging
-from fhirline.sources.tables import read_table, spread
+from fhirline.sources.tables import read_table, spread, table_path
 from fhirline.streaming import arrivals, ledger_stream, status_counts, upsert_stream
 from fhirline.streaming.sources import table_stream
 
 # Default clock of reports that need one: the end of the period the tables cover.
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1)
 DEFAULT_ACTION = "validation"
+# Most table files that one micro-batch of a streaming job takes.
+MAX_FILES_PER_BATCH = 1000
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +48,11 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "landed_files"))
 
 
+def _landed_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    # For jobs that parse no text: the documents stay where they are, unread.
+    return read_table(spark, data_dir, "landed_files")
+
+
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "status_updates")
 
@@ -74,7 +81,7 @@ def scan_json_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing_checks.with_source_file(_landed(spark, data_dir))
+    return landing_checks.with_source_file(_landed_paths(spark, data_dir))
 
 
 def malformed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +93,7 @@ def schema_drift_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return routing.route_files(_landed(spark, data_dir), _registry(spark, data_dir))
+    return routing.route_files(_landed_paths(spark, data_dir), _registry(spark, data_dir))
 
 
 # ---- validation rules over staged resources -------------------------------------------------
@@ -230,15 +237,15 @@ def hourly_upload_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- zones ----------------------------------------------------------------------------------
 
 def consumed_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zones.consumed_inputs(_landed(spark, data_dir), _staged(spark, data_dir), _ledger(spark, data_dir))
+    return zones.consumed_inputs(_landed_paths(spark, data_dir), _staged(spark, data_dir), _ledger(spark, data_dir))
 
 
 def reprocess_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zones.reprocess_failed_files(_ledger(spark, data_dir), _landed(spark, data_dir), _staged(spark, data_dir))
+    return zones.reprocess_failed_files(_ledger(spark, data_dir), _landed_paths(spark, data_dir), _staged(spark, data_dir))
 
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zones.ledger_reconciliation(_ledger(spark, data_dir), _landed(spark, data_dir), _staged(spark, data_dir))
+    return zones.ledger_reconciliation(_ledger(spark, data_dir), _landed_paths(spark, data_dir), _staged(spark, data_dir))
 
 
 # ---- staging zone and stored tables ---------------------------------------------------------
@@ -329,11 +336,13 @@ def ingest_validated_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the staged rows of ingested files into both tables after all checks."""
+    """Stage the rows of ingested files, then merge them into both tables after all checks."""
     ws = _workspace(spark)
-    ws.start_from(ledger=_ledger(spark, data_dir), organization=_org(spark, data_dir),
-                  qualification=_quals(spark, data_dir))
-    return stages.load_stage(ws, _staged(spark, data_dir))
+    files = _ledger(spark, data_dir)
+    ws.start_from(ledger=files, organization=_org(spark, data_dir), qualification=_quals(spark, data_dir))
+    ready = stages.ready_files(files, "load")
+    ws.import_tables(staged=_staged(spark, data_dir).join(ready, "file_name", "left_semi"))
+    return stages.load_stage(ws)
 
 
 def sensor_manifest(spark: SparkSession, data_dir: str, action: str = DEFAULT_ACTION) -> DataFrame:
@@ -378,15 +387,13 @@ def snapshot_organization_table(spark: SparkSession, data_dir: str) -> DataFrame
     return snapshot.read_with_version(ws.organization).select(*parent_row_columns(), "version")
 
 
-# ---- streaming jobs: the tables' folder is read as a stream of arriving files ------------------
+# ---- streaming jobs: a table is read as a stream of arriving files ------------------------------
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    schema = _read(spark, data_dir, name).schema
-    return table_stream(spark, data_dir, schema, file_glob=f"{name}.parquet", max_files_per_trigger=1)
-
-
-def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name)
+    # A stream's path must be a folder or a pattern; this pattern fits a table of either layout,
+    # one file or a folder of part files.
+    pattern = table_path(data_dir, name)[:-1] + "[t]"
+    return table_stream(spark, pattern, read_table(spark, data_dir, name).schema, MAX_FILES_PER_BATCH)
 
 
 def stream_ledger_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -432,17 +439,19 @@ def embedded_database_url() -> str:
     return f"jdbc:derby:memory:fhirline_{uuid.uuid4().hex[:12]};create=true"
 
 
-def export_organizations_jdbc(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+def export_organizations_jdbc(spark: SparkSession, data_dir: str, url: str | None = None,
+                              properties: dict | None = None, max_connections: int | None = None) -> DataFrame:
     """Merge the staged batch into the organization table and upsert both tables over JDBC.
 
-    Returns the exported organization table as read back from the database.
+    `properties` are the connection's (user, password, driver); `max_connections` caps parallel
+    writers. Returns the exported organization table as read back from the database.
     """
     url = url or embedded_database_url()
     staged = _staged(spark, data_dir)
     merged = merge.upsert_organizations(staged, _org(spark, data_dir))
     children = merge.winning_children(staged)
-    export.export_tables(merged, children, url)
-    organization, _ = export.read_exported(spark, url)
+    export.export_tables(merged, children, url, properties, max_connections)
+    organization, _ = export.read_exported(spark, url, properties)
     return organization
 
 

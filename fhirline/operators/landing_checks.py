@@ -20,20 +20,29 @@ from fhirline.sources.landing import (
 _JSON_SPACE = " \t\r\n"
 
 
+def _refuse_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+_STRICT_DECODER = json.JSONDecoder(parse_constant=_refuse_constant)
+
+
 def _count_documents(text: str | None) -> int:
     """How many JSON values follow each other separated by white space; -1 if not JSON."""
     if text is None:
         return -1
-    decoder = json.JSONDecoder()
     i, n, count = 0, len(text), 0
     while True:
+        start = i
         while i < n and text[i] in _JSON_SPACE:
             i += 1
         if i >= n:
             return count
+        if count and i == start:
+            return -1
         try:
-            _, i = decoder.raw_decode(text, i)
-        except ValueError:
+            _, i = _STRICT_DECODER.raw_decode(text, i)
+        except (ValueError, RecursionError):
             return -1
         count += 1
 

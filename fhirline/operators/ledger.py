@@ -48,6 +48,11 @@ def good_updates(updates: DataFrame) -> DataFrame:
     return parsed_updates(updates).where(F.col("reason").isNull())
 
 
+def status_changes(updates: DataFrame) -> DataFrame:
+    """Usable messages that set a status (a message may also change only a file's other columns)."""
+    return good_updates(updates).where(F.col("status").isNotNull())
+
+
 def ledger_changes(good: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Per file: for each value column whether some message supplied it and the last value,
     in (received_at, update_id) order, plus the first and last stamp (now, or receipt)."""

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from fhirline.functions.dates import invalid_date_text
 from fhirline.functions.filenames import route_of
-from fhirline.operators.ledger import dedupe_status_updates, good_updates
+from fhirline.operators.ledger import dedupe_status_updates, good_updates, status_changes
 from fhirline.operators.merge import winning_parents
 from fhirline.operators.sequences import consecutive_pairs, sequence_numbers
 from fhirline.schemas import NEXT_STAGE, PARENT_VALUE_COLUMNS
@@ -33,10 +33,10 @@ def ledger_status_summary(ledger: DataFrame) -> DataFrame:
 
 
 def stage_failure_reasons(ledger: DataFrame) -> DataFrame:
-    """Failed files per stage and first line of their description, with the latest update."""
+    """Failed files per stage and first line (ended by CR or LF) of their description, with the latest update."""
     failed = ledger.where(F.col("status").endswith("_FAILED"))
     stage = F.regexp_extract("status", r"^(.*)_FAILED$", 1)
-    reason = F.substring_index(F.col("description"), "\n", 1)
+    reason = F.regexp_extract("description", r"^[^\r\n]*", 0)
     return failed.groupBy(stage.alias("stage"), reason.alias("reason")).agg(
         F.count(F.lit(1)).alias("files"), F.max("updated").alias("latest")
     )
@@ -77,7 +77,7 @@ def stage_durations(updates: DataFrame) -> DataFrame:
 
 def status_transitions(updates: DataFrame) -> DataFrame:
     """Counts of consecutive (from_status, to_status) pairs in each file's good messages."""
-    good = good_updates(updates).select("file_name", "status", "emitted_at", "update_id")
+    good = status_changes(updates).select("file_name", "status", "emitted_at", "update_id")
     pairs = consecutive_pairs(good, "file_name", ["emitted_at", "update_id"], "status")
     return pairs.groupBy(F.col("prev_value").alias("from_status"), F.col("next_value").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("file_name").alias("files")
@@ -90,7 +90,7 @@ def file_history(updates: DataFrame) -> DataFrame:
     `until` is the emission of the file's next change (null for its latest), `seconds` the time
     between; numbering is spread over range partitions, so a busy file is not one task's work.
     """
-    good = good_updates(updates).select("file_name", "update_id", "status", "description",
+    good = status_changes(updates).select("file_name", "update_id", "status", "description",
                                        "emitted_at", "received_at")
     numbered = sequence_numbers(good, "file_name", ["emitted_at", "update_id"])
     following = numbered.select("file_name", (F.col("seq") - 1).alias("seq"), F.col("emitted_at").alias("until"))

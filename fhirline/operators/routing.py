@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fhirline.functions import filenames as fn
+from fhirline.functions.times import start_of
 from fhirline.schemas import DEFAULT_PREFIX, HANDLED_ROUTES, UPLOAD_FORMATS
 
 REASON_PATH = "path"
@@ -111,7 +112,7 @@ def admitted_requests(requests: DataFrame, registry: DataFrame) -> DataFrame:
 def upload_name_collisions(requests: DataFrame, registry: DataFrame) -> DataFrame:
     """Admitted requests that share route and second, so names without a hash would collide."""
     admitted = admitted_requests(requests, registry)
-    second = F.date_trunc("second", F.col("requested_at")).cast("timestamp_ntz")
+    second = start_of("second", F.col("requested_at"))
     return (
         admitted.groupBy("file_format", "process", "subprocess", second.alias("second"))
         .agg(
@@ -125,7 +126,7 @@ def upload_name_collisions(requests: DataFrame, registry: DataFrame) -> DataFram
 def hourly_upload_volume(requests: DataFrame, registry: DataFrame) -> DataFrame:
     """Requests per hour and route, and how many of them the registry admits."""
     checked = admission(requests, registry, check_path=True)
-    hour = F.date_trunc("hour", F.col("requested_at")).cast("timestamp_ntz")
+    hour = start_of("hour", F.col("requested_at"))
     return checked.groupBy(hour.alias("hour"), "process", "subprocess").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("reject_reason").isNull()).alias("admitted"),

@@ -18,19 +18,19 @@ from fhirline.functions.dates import invalid_date_text
 from fhirline.functions.filenames import base_name
 from fhirline.operators.constraints import too_long
 from fhirline.operators.ledger import pending_files, upsert_statuses
-from fhirline.operators.merge import upsert_organizations, upsert_qualifications
+from fhirline.operators.merge import STAGED_ORDER, latest_per_key, upsert_organizations, upsert_qualifications
 from fhirline.operators.validation import document_verdict
 from fhirline.plans.workspace import Workspace, clock
-from fhirline.schemas import MSG_INGESTED, MSG_LOADED, MSG_MALFORMED, MSG_VALID
-
-# The stage whose failure status a retry run of each action admits again.
-ACTION_STAGE = {"validation": "VALIDATION", "ingestion": "INGESTION", "load": "LOAD"}
+from fhirline.schemas import MSG_INGESTED, MSG_LOADED, MSG_MALFORMED, MSG_VALID, RESOURCE_FIELDS
 from fhirline.sources.filecopy import remove_paths
 from fhirline.sources.landing import (
     DOC_EMPTY, DOC_OK, explode_resources, is_organization_file, parse_documents,
 )
 from fhirline.sources.staging import partition_dirs, read_staging, write_staging
 
+# The stage whose failure status a retry run of each action admits again.
+ACTION_STAGE = {"validation": "VALIDATION", "ingestion": "INGESTION", "load": "LOAD"}
+
 
 def ready_files(ledger: DataFrame, action: str, retry: bool = False) -> DataFrame:
     """Files ready for `action`; with `retry`, also the files this stage itself failed."""
@@ -42,19 +42,23 @@ def ready_files(ledger: DataFrame, action: str, retry: bool = False) -> DataFram
 
 
 def _batch_documents(landed: DataFrame, ledger: DataFrame, action: str, retry: bool = False) -> DataFrame:
-    """Landed Organization documents whose ledger status makes them ready for `action`."""
-    ready = ready_files(ledger, action, retry)
-    files = landed.where(is_organization_file(F.col("path"))).select(
-        "path", base_name(F.col("path")).alias("file_name"), "content"
-    )
-    return files.join(ready, "file_name", "left_semi")
+    """Landed Organization documents whose ledger status makes them ready for `action`.
+
+    Where several landed paths end in one file name, the one modified last counts. The paths are
+    picked before any text is read.
+    """
+    files = landed.where(is_organization_file(F.col("path"))) \
+        .withColumn("file_name", base_name(F.col("path")))
+    latest = files.join(ready_files(ledger, action, retry), "file_name", "left_semi") \
+        .groupBy("file_name").agg(F.max_by("path", F.struct("modified_at", "path")).alias("path"))
+    return files.select("path", "file_name", "content").join(latest.select("path"), "path", "left_semi")
 
 
 def _remove_consumed(ws: Workspace, paths: DataFrame, zone: str) -> None:
     """Remove consumed inputs, only inside a zone of a workspace this run created."""
     if not ws.owned:
         return
-    mine = paths.where(F.col("target").startswith(zone) | F.col("target").startswith("file:" + zone))
+    mine = paths.where(F.regexp_replace("target", "^file:/+", "file:/").startswith(zone + "/"))
     ws.record_outcome(f"removed_{zone.rsplit('/', 1)[-1]}", remove_paths(mine, "target"))
 
 
@@ -85,7 +89,8 @@ def ingest_stage(ws: Workspace, landed: DataFrame, now: dt.datetime | None = Non
     """Stage every validated file, or none: one common outcome for the batch.
 
     If any batch document is malformed nothing is written and every batch file fails; else
-    each file's resources replace its staging partition and its landed file is consumed.
+    each file's resources replace its staging partition (a file without any loses it) and its
+    landed file is consumed.
     """
     now = clock(now)
     ledger = ws.ledger.read()
@@ -99,6 +104,8 @@ def ingest_stage(ws: Workspace, landed: DataFrame, now: dt.datetime | None = Non
             parsed.withColumn("abs_file_name", F.col("path")), ["file_name", "abs_file_name"]
         )
         write_staging(resources, ws.staging)
+        emptied = parsed.where(F.coalesce(F.size("resources"), F.lit(0)) == 0).select("file_name")
+        _remove_consumed(ws, partition_dirs(ws.spark, ws.staging, emptied).withColumnRenamed("dir", "target"), ws.staging)
         outcome = parsed.select(
             "file_name", F.lit("INGESTION_SUCCESS").alias("status"), F.lit(MSG_INGESTED).alias("description"),
             F.coalesce(F.size("resources"), F.lit(0)).cast("bigint").alias("resources"),
@@ -150,8 +157,10 @@ def load_stage(ws: Workspace, staged: DataFrame | None = None, now: dt.datetime
     per_file = batch.groupBy("file_name").agg(F.count(F.lit(1)).alias("resources"))
     failed = [f"{n} {k.replace('_', ' ')}" for k, n in problems.asDict().items() if n]
     if not failed:
+        # Only the winning resource of each id brings its qualifications.
+        winners = latest_per_key(batch, "id", STAGED_ORDER, STAGED_ORDER + RESOURCE_FIELDS)
         ws.organization.publish(upsert_organizations(batch, ws.organization.read()))
-        ws.qualification.publish(upsert_qualifications(batch, ws.qualification.read()))
+        ws.qualification.publish(upsert_qualifications(winners, ws.qualification.read()))
         outcome = per_file.select("file_name", F.lit("LOAD_SUCCESS").alias("status"),
                                   F.lit(MSG_LOADED).alias("description"), "resources")
     else:

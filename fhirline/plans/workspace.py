@@ -41,7 +41,8 @@ QUALIFICATION_SCHEMA = T.StructType([
 class Workspace:
     def __init__(self, spark: SparkSession, root: str, owned: bool = False):
         self.spark = spark
-        self.root = root.rstrip("/")
+        # Named with its store, so that Spark and the executors' own file access mean one place.
+        self.root = hadoopfs.qualified(spark, root.rstrip("/"))
         self.owned = owned
         self.landing = f"{self.root}/landing"
         self.staging = f"{self.root}/staging"

@@ -95,7 +95,7 @@ HANDLED_ROUTES = [("JSON", "administration", "organization")]
 
 # Canonical landed file name: prefix_process_subprocess_yyyyMMddHHmmss[-hash].format.
 # The prefix and process hold no '_', so underscored subprocesses stay whole.
-FILE_NAME_PATTERN = r"^([^_]+)_([^_]+)_(.+)_(\d{14})(?:-([0-9a-f]{16}))?\.([^.]+)$"
+FILE_NAME_PATTERN = r"^([^_]+)_([^_]+)_(.+)_(\d{14})(?:-([0-9a-f]{16}))?\.([^.]+)\z"
 DEFAULT_PREFIX = "ING"
 
 # Most characters a limited text column of the target tables accepts.

@@ -7,36 +7,29 @@ One status row comes back per file; nothing passes through the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fhirline.session import ship_package
+from fhirline.sources.remote import open_store
 
 RESULT_SCHEMA = "target string, ok boolean, error string"
 
 
-def _split(uri: str):
-    from urllib.parse import urlparse
-
-    from pyarrow import fs as pafs
-
-    parsed = urlparse(uri)
-    if parsed.scheme in ("", "file"):
-        return pafs.LocalFileSystem(), parsed.path if parsed.scheme else uri
-    filesystem, path = pafs.FileSystem.from_uri(uri)
-    return filesystem, path
+CHUNK_BYTES = 1 << 24
 
 
-def _put(target: str, data: bytes) -> None:
-    filesystem, path = _split(target)
+def _put(target: str, pieces: Iterable[bytes]) -> None:
+    filesystem, path = open_store(target)
     parent, _, name = path.rpartition("/")
     filesystem.create_dir(parent, recursive=True)
     partial = f"{parent}/_COPYING_{name}"
-    with filesystem.open_output_stream(partial) as out:
-        out.write(data)
+    with filesystem.open_output_stream(partial, compression=None) as out:
+        for piece in pieces:
+            out.write(piece)
     filesystem.move(partial, path)
 
 
@@ -45,7 +38,7 @@ def _write_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         oks, errors = [], []
         for target, content in zip(pdf["target"], pdf["content"]):
             try:
-                _put(target, (content or "").encode("utf-8"))
+                _put(target, [(content or "").encode("utf-8")])
                 oks.append(True)
                 errors.append(None)
             except Exception as exc:  # the error text is the file's recorded outcome
@@ -60,9 +53,9 @@ def _copy_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         oks, errors = [], []
         for source, target in zip(pdf["source"], pdf["target"]):
             try:
-                src_fs, src_path = _split(source)
-                with src_fs.open_input_stream(src_path) as stream:
-                    _put(target, stream.read())
+                src_fs, src_path = open_store(source)
+                with src_fs.open_input_stream(src_path, compression=None) as stream:
+                    _put(target, iter(lambda: stream.read(CHUNK_BYTES), b""))
                 oks.append(True)
                 errors.append(None)
             except Exception as exc:  # a missing or unreadable source fails only its file
@@ -98,12 +91,14 @@ def _remove_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         oks, errors = [], []
         for target in pdf["target"]:
             try:
-                filesystem, path = _split(target)
+                filesystem, path = open_store(target)
                 info = filesystem.get_file_info(path)
                 if info.type == pafs.FileType.Directory:
                     filesystem.delete_dir(path)
                 elif info.type == pafs.FileType.File:
                     filesystem.delete_file(path)
+                else:
+                    raise FileNotFoundError(path)
                 oks.append(True)
                 errors.append(None)
             except Exception as exc:  # a file that cannot be removed stays and is reported

@@ -15,6 +15,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its store named, as Spark reports it ('file:/...', 'hdfs://host:port/...')."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
@@ -33,8 +39,9 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
 
     Local folders are listed natively; other stores through Spark's Hadoop client.
     """
-    if path.startswith("file:") or path.startswith("/"):
-        return _list_local(path)
+    path = qualified(spark, path)
+    if path.startswith("file:"):
+        return _list_local("/" + path.removeprefix("file:").lstrip("/"))
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -46,12 +53,9 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return out
 
 
-def _list_local(path: str) -> list[tuple[str, int, int]]:
-    from urllib.parse import urlparse
-
+def _list_local(local: str) -> list[tuple[str, int, int]]:
     from pyarrow import fs as pafs
 
-    local = urlparse(path).path if path.startswith("file:") else path
     local_fs = pafs.LocalFileSystem()
     if local_fs.get_file_info(local).type != pafs.FileType.Directory:
         return []

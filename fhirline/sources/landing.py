@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fhirline.functions.filenames import base_name, parent_segments
+from fhirline.functions.jsontext import STRICT_JSON, end_mark, marked_array
 from fhirline.schemas import CORRUPT_COLUMN, ORGANIZATION_RESOURCE_CHECKED, RESOURCE_FIELDS
 from fhirline.sources import hadoopfs
 
@@ -26,7 +27,9 @@ DOC_NOT_RESOURCES = "not_resources"
 DOC_TYPE_MISMATCH = "type_mismatch"
 
 _JSON_SPACE_THEN_FIRST = r"^[ \t\r\n]*([^ \t\r\n])"
-_CORRUPT_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+_CORRUPT_OPTIONS = {**STRICT_JSON, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+# Parses only where every element is an object (or null); one field keeps it cheap.
+_OBJECTS = "array<struct<id: string>>"
 
 
 def read_landing_zone(spark: SparkSession, root: str) -> DataFrame:
@@ -76,37 +79,39 @@ def parse_documents(landed: DataFrame, content: str = "content") -> DataFrame:
     """Add `elements` (raw JSON text of each resource), `resources` (parsed structs, null unless
     the document is well formed) and `doc_status`.
 
-    Wrapping the text in brackets makes the JSON parser accept exactly one value (or none):
-    trailing documents, truncation and non-JSON text all give null. The steps are separate
-    projections so each parse runs once per document, however often later columns use it.
+    Exactly one strict JSON value is accepted: trailing text or documents, truncation and other
+    text are not JSON. The steps are separate projections so each parse runs once per document,
+    however often later columns use it.
     """
-    docs = F.from_json(F.concat(F.lit("["), F.col(content), F.lit("]")), "array<string>")
+    text = F.col(content)
+    docs = F.from_json(marked_array(text), "array<string>", STRICT_JSON)
     step1 = landed.withColumns({
-        "_docs": docs, "_first": F.regexp_extract(F.col(content), _JSON_SPACE_THEN_FIRST, 1),
+        "_docs": docs, "_first": F.regexp_extract(text, _JSON_SPACE_THEN_FIRST, 1),
+    })
+    one_value = (F.size("_docs") == 2) & (F.try_element_at("_docs", F.lit(2)) == end_mark(text))
+    step1 = step1.withColumn("_doc", F.when(one_value, F.try_element_at("_docs", F.lit(1))))
+    doc = F.col("_doc")
+    step2 = step1.withColumns({
+        "elements": F.when(F.col("_first") == "[", F.from_json(doc, "array<string>", STRICT_JSON))
+        .when((F.col("_first") == "{") & doc.isNotNull(), F.array(doc)),
+        "_objects": F.from_json(doc, _OBJECTS, STRICT_JSON),
     })
-    doc = F.try_element_at(F.col("_docs"), F.lit(1))
-    step2 = step1.withColumn(
-        "elements",
-        F.when(F.size("_docs") != 1, F.lit(None))
-        .when(F.col("_first") == "[", F.from_json(doc, "array<string>"))
-        .when(F.col("_first") == "{", F.array(doc)),
-    )
     step3 = step2.withColumn(
         "_parsed",
         F.transform("elements", lambda e: F.from_json(e, ORGANIZATION_RESOURCE_CHECKED, _CORRUPT_OPTIONS)),
     )
-    not_objects = F.exists("elements", lambda e: e.isNull() | ~e.startswith("{"))
+    not_objects = F.col("_objects").isNull() | F.exists("_objects", lambda o: o.isNull())
     mismatch = F.exists("_parsed", lambda r: r[CORRUPT_COLUMN].isNotNull())
     status = (
-        F.when(F.col("_docs").isNull() | (F.size("_docs") > 1), F.lit(DOC_NOT_JSON))
-        .when(F.size("_docs") == 0, F.lit(DOC_EMPTY))
+        F.when(F.col("_first") == "", F.lit(DOC_EMPTY))
+        .when(~F.coalesce(one_value, F.lit(False)), F.lit(DOC_NOT_JSON))
         .when(F.col("elements").isNull() | not_objects, F.lit(DOC_NOT_RESOURCES))
         .when(mismatch, F.lit(DOC_TYPE_MISMATCH))
         .otherwise(F.lit(DOC_OK))
     )
     step4 = step3.withColumn("doc_status", status)
     return step4.withColumn("resources", F.when(F.col("doc_status") == DOC_OK, F.col("_parsed"))) \
-        .drop("_docs", "_first", "_parsed")
+        .drop("_docs", "_doc", "_first", "_objects", "_parsed")
 
 
 def explode_resources(parsed: DataFrame, keep: list[str]) -> DataFrame:

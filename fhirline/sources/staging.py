@@ -54,10 +54,11 @@ def read_staging(spark: SparkSession, root: str, files: DataFrame | None = None)
 
 
 def partition_dirs(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
-    """Partition directories holding the rows of `files`, as a `dir` column."""
+    """Partition directories that exist for `files`, as a `dir` column, from a listing of the files alone."""
     if not hadoopfs.exists(spark, root):
         return spark.createDataFrame([], "dir string")
-    scan = spark.read.schema(STAGED_SCHEMA).parquet(root) \
-        .select("file_name", F.col("_metadata.file_path").alias("p"))
-    rows = scan.join(files.select("file_name").distinct(), "file_name", "left_semi")
-    return rows.select(F.regexp_extract("p", r"^(.*)/[^/]*$", 1).alias("dir")).distinct()
+    parts = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    dirs = parts.select(F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("dir")).distinct()
+    written = F.replace(F.regexp_extract("dir", r"/file_name=([^/]*)$", 1), F.lit("+"), F.lit("%2B"))
+    named = dirs.withColumn("file_name", F.try_url_decode(written))
+    return named.join(files.select("file_name").distinct(), "file_name", "left_semi").select("dir")

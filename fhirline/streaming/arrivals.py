@@ -42,7 +42,9 @@ class ArrivalValidator:
         target = f"{self.verdicts}/batch_id={batch_id}"
         verdicts.write.mode("overwrite").parquet(target)
         written = self.ws.spark.read.parquet(target)
-        updates = written.select(
+        latest = F.max_by(F.struct("validated", "description"), F.struct("modified_at", "path"))
+        per_file = written.groupBy("file_name").agg(latest.alias("v")).select("file_name", "v.*")
+        updates = per_file.select(
             "file_name",
             F.when(F.col("validated"), F.lit("VALIDATION_SUCCESS")).otherwise(F.lit("VALIDATION_FAILED"))
             .alias("status"),

@@ -41,9 +41,12 @@ class LedgerFeed:
         self.quarantine = f"{ws.root}/quarantine"
 
     def start_from(self, ledger: DataFrame) -> None:
-        """Take `ledger` as the state before the feed (once, before the first batch)."""
-        self.base.publish(ledger.select(*LEDGER_COLUMNS))
+        """Take `ledger` as the state before the feed (once, before the first batch).
+
+        The base comes second: it marks the start as done, so a stop between the two repeats both.
+        """
         self.ws.ledger.publish(ledger.select(*LEDGER_COLUMNS))
+        self.base.publish(ledger.select(*LEDGER_COLUMNS))
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_updates(batch.select(*FEED_COLUMNS)).select(*PARSED_COLUMNS)

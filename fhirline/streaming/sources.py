@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def table_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
+def table_stream(spark: SparkSession, path: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files arriving in `folder` (optionally only names matching `file_glob`)."""
+    """Parquet files arriving at `path`: a folder, or a pattern that matches files or folders."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def landing_file_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,22 +41,3 @@ def run_to_end(writer, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-class FeedLog:
-    """Every message a stream has delivered, written per micro-batch id under `root`.
-
-    Writing a batch replaces that batch's folder, so a batch replayed after a restart is
-    logged once. Recomputing results from the log makes them independent of batching.
-    """
-
-    def __init__(self, spark, root: str, columns: list[str]):
-        self.spark = spark
-        self.root = root
-        self.columns = columns
-
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        batch.select(*self.columns).write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.root).select(*self.columns)

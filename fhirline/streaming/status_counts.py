@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fhirline.functions.payload import parse_updates
+from fhirline.functions.times import month_text, start_of
 from fhirline.plans.workspace import Workspace
 from fhirline.sources.store import VersionedTable
 from fhirline.streaming.sources import run_to_end
@@ -33,11 +34,11 @@ class WindowedFeedCounts:
         self.aggregate = aggregate
 
     def window_of(self, emitted_at: Column) -> Column:
-        return F.date_trunc(self.window, emitted_at).cast("timestamp_ntz")
+        return start_of(self.window, emitted_at)
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_updates(batch.select(*FEED_COLUMNS)).select(*PARSED_COLUMNS)
-        parsed.withColumn("month", F.date_format("emitted_at", "yyyy-MM")).write.mode("overwrite") \
+        parsed.withColumn("month", month_text(F.col("emitted_at"))).write.mode("overwrite") \
             .partitionBy("month").parquet(f"{self.log}/batch_id={batch_id}")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -52,7 +53,7 @@ class WindowedFeedCounts:
         first = F.min_by(F.struct(*PARSED_COLUMNS), F.col("received_at"))
         good = involved.groupBy("update_id").agg(first.alias("_m")) \
             .select(*[F.col("_m")[c].alias(c) for c in PARSED_COLUMNS]) \
-            .where(F.col("reason").isNull()) \
+            .where(F.col("reason").isNull() & F.col("status").isNotNull()) \
             .withColumn("window_start", self.window_of(F.col("emitted_at"))) \
             .join(touched.select("window_start"), "window_start", "left_semi")
         recomputed = self.aggregate(good)

@@ -55,7 +55,8 @@ def test_rules_ignore_nulls_in_both_ansi_modes(spark, ansi):
 DATE_CASES = [
     ("2020", dt.date(2020, 1, 1)), ("2020-05", dt.date(2020, 5, 1)), ("2020-05-06", dt.date(2020, 5, 6)),
     ("2020-05-06T23:59:00+02:00", dt.date(2020, 5, 6)), ("2020-05-06T01:02", dt.date(2020, 5, 6)),
-    ("2020-05-06T01:02:03.5Z", dt.date(2020, 5, 6)), ("2020-02-29", dt.date(2020, 2, 29)),
+    ("2020-05-06T01:02:03Z", dt.date(2020, 5, 6)), ("2020-05-06T01:02:03.5Z", None), ("2020-05-06\n", None),
+    ("2020-05-06T01:02+99:99", None), ("2020-02-29", dt.date(2020, 2, 29)),
     ("2023-02-29", None), ("2023-02-30", None), ("2021-13-01", None), ("31/12/2022", None), ("", None),
     ("unknown", None), ("2020-05-06 junk", None), ("2020-5-6", None), ("2020-05-06T25:00", None), (None, None),
 ]

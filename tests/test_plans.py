@@ -195,12 +195,12 @@ def test_ledger_stream_takes_the_first_receipt_whatever_the_arrival_order(spark,
     _split_table(spark, first_file.withColumn("_part", F.lit(0)), feed_dir, 1)
     ledger = spark.createDataFrame([], LEDGER_SCHEMA)
     ws = Workspace.create(spark)
-    stream_ledger_updates(ws, table_stream(spark, feed_dir, first_file.schema, file_glob="part*"), ledger)
+    stream_ledger_updates(ws, table_stream(spark, f"{feed_dir}/part*", first_file.schema), ledger)
     assert [r.file_name for r in ws.ledger.read().collect()] == ["f1"]
     later = str(tmp_path / "later")
     _split_table(spark, second_file.withColumn("_part", F.lit(0)), later, 1)
     os.replace(later + "/part0.parquet", feed_dir + "/part1.parquet")
-    restarted = stream_ledger_updates(ws, table_stream(spark, feed_dir, first_file.schema, file_glob="part*"))
+    restarted = stream_ledger_updates(ws, table_stream(spark, f"{feed_dir}/part*", first_file.schema))
     got = {r.file_name: r.status for r in restarted.collect()}
     expected = {r.file_name: r.status for r in merge_ledger(ledger, first_file.unionByName(second_file)).collect()}
     assert got == expected == {"f2": "UPLOAD_SUCCESS"}
