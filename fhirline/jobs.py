@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fhirline.operators import (
-    approx, clusters, constraints, landing_checks, ledger, merge, normalize, reports, routing, validation,
+    approx, clusters, constraints, history, landing_checks, ledger, merge, normalize, reports, routing, validation,
     zones,
 )
 from fhirline.operators.normalize import parent_row_columns, resource_row_columns, stored_qualification_columns
 from fhirline.plans import export, pipeline, sensor, snapshot, stages
 from fhirline.plans.workspace import Workspace
-from fhirline.schemas import DEFAULT_PREFIX
+from fhirline.schemas import DEFAULT_PREFIX, READY_STATUS
 from fhirline.sources.jdbc import read_jdbc_table
 from fhirline.sources.landing import scan_resources
 from fhirline.sources.staging import read_staging, write_staging
@@ -283,6 +283,11 @@ def org_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.org_duplicate_clusters(pairs)
 
 
+def organization_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each organization that the staged submissions tell of."""
+    return history.organization_history(_staged(spark, data_dir))
+
+
 def contact_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.contact_points(_org(spark, data_dir))
 
@@ -460,3 +465,18 @@ def read_registry_jdbc(spark: SparkSession, url: str, table: str = "healthcare_p
     """The route registry from the database: (id, process, subprocess), names lower-cased."""
     registry = read_jdbc_table(spark, url, table, properties)
     return registry.select(F.col("id").cast("bigint").alias("id"), "process", "subprocess")
+
+
+def read_ledger_jdbc(spark: SparkSession, url: str, table: str = "file_ledger", action: str = DEFAULT_ACTION,
+                     properties: dict | None = None) -> DataFrame:
+    """The ledger rows ready for `action`, selected by the database; an unknown action selects all.
+
+    Databases may take texts that differ in case or trailing spaces as equal, so the few rows that
+    come back are compared once more, byte by byte.
+    """
+    files = read_jdbc_table(spark, url, table, {"preferTimestampNTZ": "true", **(properties or {})})
+    status = READY_STATUS.get(action)
+    if status is None:
+        return files
+    exactly = F.encode("status", "UTF-8") == F.encode(F.lit(status), "UTF-8")
+    return files.where(F.col("status") == status).where(exactly)
