@@ -123,18 +123,21 @@ def duplicate_ids_across_files(staged: DataFrame) -> DataFrame:
 
 
 def organization_profile(staged: DataFrame) -> DataFrame:
-    """Per file: rows lacking id, identifier, name, contact or active; rows with qualifications."""
+    """Per file: rows lacking id, identifier, name, contact or active; rows with qualifications.
+
+    Lists are counted by one field of their elements, so the scan reads that field alone.
+    """
     def empty(c: str) -> Column:
         return F.col(c).isNull() | (F.size(c) == 0)
 
     return staged.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("resources"),
         F.count_if(F.col("id").isNull()).alias("no_id"),
-        F.count_if(empty("identifier")).alias("no_identifier"),
+        F.count_if(empty("identifier.use")).alias("no_identifier"),
         F.count_if(F.col("name").isNull() | (F.col("name") == "")).alias("no_name"),
-        F.count_if(empty("contact")).alias("no_contact"),
+        F.count_if(empty("contact.period.start")).alias("no_contact"),
         F.count_if(F.col("active").isNull()).alias("no_active"),
-        F.count_if(F.coalesce(F.size("qualification") > 0, F.lit(False))).alias("with_qualification"),
+        F.count_if(F.coalesce(F.size("qualification.period.start") > 0, F.lit(False))).alias("with_qualification"),
     )
 
 
