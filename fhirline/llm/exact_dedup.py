@@ -16,28 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fhirline.llm import bit_slices
+from fhirline.llm.bloom import FILTER_BITS, SLICES, is_set, positions_of, set_bits
 from fhirline.llm.shared import saved
-from fhirline.llm.words import mix
 from fhirline.session import ship_package
 from fhirline.sources.tables import read_table
 
-#: Bits of the filter (16 MB): about 10 million texts pass with under 2% false alarms.
-FILTER_BITS = 1 << 27
-SLICES = 1024
-
-
-def _positions(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two bits of the filter for each hash."""
-    return hashes % np.uint64(bits), mix(hashes) % np.uint64(bits)
-
-
-def _is_set(bitmap: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    return (bitmap[positions >> np.uint64(3)] >> (positions & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
-def _set(bitmap: np.ndarray, positions: np.ndarray) -> None:
-    np.bitwise_or.at(bitmap, positions >> np.uint64(3), np.uint8(1) << (positions & np.uint64(7)).astype(np.uint8))
-
 
 def repeated_filter(hashes: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
     """Bitmap of the positions that more than one row of the only column `hashes` (long) hits."""
@@ -45,10 +28,10 @@ def repeated_filter(hashes: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, again = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
         for batch in batches:
-            for positions in _positions(batch.column(0).to_numpy().view(np.uint64), bits):
+            for positions in positions_of(batch.column(0).to_numpy().view(np.uint64), bits):
                 distinct, hits = np.unique(positions, return_counts=True)
-                _set(again, distinct[(hits > 1) | _is_set(once, distinct)])
-                _set(once, distinct)
+                set_bits(again, distinct[(hits > 1) | is_set(once, distinct)])
+                set_bits(once, distinct)
         both = np.stack([once.reshape(SLICES, -1), again.reshape(SLICES, -1)], axis=1)
         yield from bit_slices.cut(both.reshape(-1), SLICES)
 
@@ -78,7 +61,7 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     def suspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes = batch.column("hash").to_numpy().view(np.uint64)
-            first, second = (_is_set(again.value, at) for at in _positions(hashes, filter_bits))
+            first, second = (is_set(again.value, at) for at in positions_of(hashes, filter_bits))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_sha256"), pa.array(first & second)],
                 ["doc_id", "text_sha256", "suspect"])

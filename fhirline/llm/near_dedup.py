@@ -4,7 +4,7 @@ Each text's five-word shingles carry weights: how often they occur, times how ra
 documents. Improved consistent weighted sampling draws SAMPLES shingles from a text so that two texts
 draw the same one with a probability equal to their weighted Jaccard similarity. Samples in bands give
 buckets of candidates. A bucket is never expanded into pairs: its members are compared with a few of
-their number, texts already linked are not compared again, and this goes on with other members until a
+their number, no two texts are compared twice, linked ones not at all, and this goes on with other members until a
 round finds no new link. Every link is verified on the whole texts.
 """
 
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fhirline.llm import bit_slices
+from fhirline.llm.bloom import may_be_among
 from fhirline.llm.shared import saved
 from fhirline.llm.words import Words, mix, pieces, shingles, split_words
 from fhirline.operators.clusters import connected_components
@@ -182,7 +183,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "text_id", *PRINTS, F.xxhash64("band", "value").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("text_id").alias("a"), F.max("text_id").alias("b")).where("a <> b").select("bucket")
     members = saved(buckets.join(shared, "bucket"), "buckets")
-    bodies = saved(named.join(members.select(F.col("text_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    candidates = members.select(F.col("text_id").alias("doc_id")).distinct()
+    bodies = saved(named.where(may_be_among(candidates, "doc_id")).join(candidates, "doc_id", "left_semi")
                    .dropDuplicates(["doc_id"]), "candidates")
 
     @F.arrow_udf("double")
@@ -190,24 +192,30 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return pa.array([s for i in range(0, len(first), 256)
                          for s in similarities(first.slice(i, 256), second.slice(i, 256), weights.value)], pa.float64())
 
-    links, labels, turn = None, None, 0
+    labels, compared, turn = candidates.select(F.col("doc_id").alias("text_id"), F.col("doc_id").alias("label")), None, 0
+    side = lambda c: bodies.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
     while True:
-        rows = members.withColumn("label", F.col("text_id")) if labels is None else members.join(labels, "text_id", "left").withColumn(
-            "label", F.coalesce("label", "text_id"))
+        rows = members.join(labels, "text_id")
         # One order for all buckets, so that a large group has the same leaders in each and few pairs.
         order = F.xxhash64("text_id", F.lit(turn))
         leaders = rows.groupBy("bucket", F.pmod(order, F.lit(LEADERS if turn else 1)).alias("part")).agg(
             F.min_by(F.struct("text_id", "label", *PRINTS), order).alias("leader")).select("bucket", "leader")
         alike = (F.col("label") != F.col("leader.label")) & (different_samples("leader") <= MOST_DIFFERENT)
         pairs = rows.join(leaders, (rows["bucket"] == leaders["bucket"]) & alike).select(
-            F.least("text_id", "leader.text_id").alias("a"), F.greatest("text_id", "leader.text_id").alias("b")).distinct()
-        side = lambda c: bodies.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
-        found = saved(pairs.join(side("a"), "a").join(side("b"), "b").where(similarity("text_a", "text_b") >= threshold).select("a", "b"), "links")
-        if turn and found.isEmpty():
+            F.least("text_id", "leader.text_id").alias("a"), F.greatest("text_id", "leader.text_id").alias("b"),
+            F.least("label", "leader.label").alias("class_1"), F.greatest("label", "leader.label").alias("class_2")).distinct()
+        pairs = saved(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
+        links = saved(pairs.join(side("a"), "a").join(side("b"), "b").where(similarity("text_a", "text_b") >= threshold)
+                      .select("class_1", "class_2").distinct(), "links")
+        if turn and links.isEmpty():
             break
-        links = found if links is None else links.unionByName(found)
-        ends = links.select(F.explode(F.array("a", "b")).alias("text_id"), F.struct("a", "b").alias("link"))
-        labels = saved(connected_components(ends, "text_id").select("text_id", "label"), "classes")
+        # Only classes that a link joins are merged, so late rounds search a small graph.
+        ends = links.select(F.explode(F.array("class_1", "class_2")).alias("old"), F.struct("class_1", "class_2").alias("link"))
+        merged = connected_components(ends, "old").select("old", F.col("label").alias("new"))
+        labels = saved(labels.join(merged, labels["label"] == merged["old"], "left").select(
+            "text_id", F.coalesce("new", "label").alias("label")), "classes")
+        pairs = pairs.select("a", "b")
+        compared = pairs if compared is None else compared.unionByName(pairs)
         turn += 1
 
     classes = saved(texts.join(labels, "text_id", "left").select("key_1", "key_2", F.coalesce("label", "text_id").alias("class_id")), "text-classes")
