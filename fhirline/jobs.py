@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fhirline.operators import (
-    approx, clusters, constraints, history, landing_checks, ledger, merge, normalize, reports, routing, validation,
-    zones,
+    approx, clusters, constraints, history, landing_checks, ledger, load_batches, merge, normalize, reports, routing,
+    validation, zones,
 )
 from fhirline.operators.normalize import parent_row_columns, resource_row_columns, stored_qualification_columns
 from fhirline.plans import export, pipeline, sensor, snapshot, stages
@@ -288,6 +288,11 @@ def organization_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.organization_history(_staged(spark, data_dir))
 
 
+def load_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each load run inserted, updated and moved."""
+    return load_batches.load_batch_report(read_table(spark, data_dir, "load_batches"), _org(spark, data_dir), _quals(spark, data_dir))
+
+
 def contact_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.contact_points(_org(spark, data_dir))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = [
     "process_registry", "upload_requests", "landed_files", "staged_resources", "file_ledger",
-    "status_updates", "organization", "organization_qualification",
+    "status_updates", "organization", "organization_qualification", "load_batches",
 ]
 
 
