@@ -19,6 +19,7 @@ from fhirline.llm import (
     url_filter,
     web_archives,
 )
+from fhirline.llm.bloom import may_be_among
 from fhirline.llm.elias_fano import EliasFano
 from fhirline.llm.shared import new_folder
 
@@ -58,6 +59,23 @@ def test_near_duplicates_link_small_changes_only(docs):
     assert got == {i: {1: 0, 2: 0, 3: 0, 5: 4, 10: 9}.get(i, i) for i in range(15)}
 
 
+def test_near_duplicates_link_chains_within_a_large_group(spark):
+    # Each text differs from the one before in 5 of 200 words, so only neighbours in the chain are alike.
+    words, rows = prose(8, 200).split(), []
+    for i in range(40):
+        rows.append((i, " ".join(words)))
+        words[5 * i:5 * i + 5] = prose(100 + i, 5).split()
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["class_id"] for r in got} == {0} and len(got) == 40
+
+
+def test_a_bloom_filter_passes_every_key(spark):
+    keys, rows = spark.range(0, 1000, 7), spark.range(1000).withColumnRenamed("id", "doc_id")
+    for bits in (1 << 13, 1 << 20):
+        passed = {r["doc_id"] for r in rows.where(may_be_among(keys, "doc_id", bits)).collect()}
+        assert set(range(0, 1000, 7)) <= passed and len(passed) < 300
+
+
 def test_samples_agree_as_often_as_weighted_sets_overlap():
     rng = np.random.default_rng(3)
     agreed, expected = [], []
