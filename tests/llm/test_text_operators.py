@@ -163,11 +163,11 @@ def test_language_model_is_a_distribution_and_prefers_seen_pairs(spark):
 
 def test_mix_meets_its_targets(spark, no_docs):
     rows = [(i, i, f"s{i % 4}" if i % 5 else None, 50 + i % 70) for i in range(900)] + [(900, 900, "tiny", 10), (901, 901, "tiny", 0)]
-    taken = {}
+    source, taken = {r[0]: r[2] for r in rows}, {}  # two sources have the same size and target
     for r in mixing.draw_mix(spark.createDataFrame(rows, "row long, doc_id long, source string, size long")).collect():
         own = sum(p["times"] * (p["end"] - p["first"]) for p in r["parts"] or [])
         assert own <= 3 * r["size"]
-        total = taken.setdefault((r["source_size"], r["target"]), [0])
+        total = taken.setdefault((source[r["row"]], r["target"]), [0])
         total[0] += own
     # Half a block from rounding, and a source's short last block taken once more or less than the others.
     assert all(abs(got[0] - target) <= 1.5 * mixing.BLOCK_WORDS for (_, target), got in taken.items())
