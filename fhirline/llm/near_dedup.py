@@ -4,8 +4,10 @@ Each text's five-word shingles carry weights: how often they occur, times how ra
 documents. Improved consistent weighted sampling draws SAMPLES shingles from a text so that two texts
 draw the same one with a probability equal to their weighted Jaccard similarity. Samples in bands give
 buckets of candidates. A bucket is never expanded into pairs: its members are compared with a few of
-their number, no two texts are compared twice, linked ones not at all, and this goes on with other members until a
-round finds no new link. Every link is verified on the whole texts.
+their number, no two texts are compared twice, linked ones not at all, and this goes on with other members while
+rounds find many new links. Texts of buckets that still hold several classes are then grouped by their
+rarest shingles: two alike texts share one of these, so no link between them is missed, however many
+texts have a passage in common. Every link is verified on the whole texts.
 """
 
 from __future__ import annotations
@@ -36,10 +38,15 @@ FREQUENCY_BITS = 18
 SLICES = 64
 #: Members of a bucket that the others are compared with in a round after the first.
 LEADERS = 4
+#: Rounds go on while at least this share of their comparisons links two classes.
+WORTHWHILE = 0.01
 #: Two texts are read and compared only if at most this many of their samples differ, by four bits
 #: of each. At a similarity of 0.8, 12 differ on average, and more than 34 with a probability below 1e-9.
 MOST_DIFFERENT = 34
 PRINTS = [f"print_{i}" for i in range(4)]
+#: Texts are counted for this many groups of shingles when the rarest are looked for, up to MOST_COUNTED.
+COUNT_BITS = 24
+MOST_COUNTED = 255
 
 _random = np.random.Generator(np.random.PCG64(11))
 _MULTIPLIERS = _random.integers(1, 2**63, SAMPLES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -164,6 +171,80 @@ def similarities(first: pa.Array, second: pa.Array, weights: np.ndarray) -> list
     return out
 
 
+def _count_group(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - COUNT_BITS)).view(np.int64)
+
+
+def holders(texts: DataFrame) -> np.ndarray:
+    """How many texts hold a shingle of each group; MOST_COUNTED stands for any larger number."""
+
+    def add(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.minimum(a.astype(np.uint16) + b, MOST_COUNTED).astype(np.uint8)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(1 << COUNT_BITS, np.uint8)
+        for batch in batches:
+            for _, some in pieces(batch.column(0)):
+                runs, first = shingles(split_words(pc.utf8_lower(some)), SHINGLE)
+                text = np.repeat(np.arange(len(some)), np.diff(first))
+                groups = np.unique(text << COUNT_BITS | _count_group(runs)) & ((1 << COUNT_BITS) - 1)
+                groups, times = np.unique(groups, return_counts=True)
+                totals[groups] = add(totals[groups], np.minimum(times, MOST_COUNTED))
+        yield from bit_slices.cut(totals, SLICES)
+
+    merged = bit_slices.merge(texts.mapInArrow(count, bit_slices.SCHEMA), "uint8", add)
+    return bit_slices.joined(merged, "uint8", SLICES, (1 << COUNT_BITS) // SLICES)
+
+
+def rarest_shingles(texts: DataFrame, counts, weights, threshold: float) -> DataFrame:
+    """(text_id, label, shingle, left, total, left_weight, total_weight): the shingles of which two alike texts share one.
+
+    All texts order their shingles alike, rare ones first. What two texts share lies at or after the
+    first shingle they share, so `left`, the number from a shingle to the end, bounds it, as does
+    `left_weight` by weight. Shingles with too little left for `threshold`, or in one text only, are left out.
+    """
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, some in pieces(batch.column(2)):
+                runs, first = shingles(split_words(pc.utf8_lower(some)), SHINGLE)
+                rows, keys, sizes = [], [], []
+                for i in range(len(some)):
+                    own, times = np.unique(runs[first[i]:first[i + 1]], return_counts=True)
+                    held = counts.value[_count_group(own)]
+                    order = np.argsort(held, kind="stable")  # equally rare ones stay in the order of their hashes
+                    own, times, held = own[order], times[order], held[order]
+                    sums = np.stack([times, times * weights.value[_frequency_group(own)].astype(np.float64)])
+                    left = np.cumsum(sums[:, ::-1], axis=1)[:, ::-1]
+                    total = sums.sum(axis=1, keepdims=True)
+                    at = np.flatnonzero((left >= (threshold - 1e-6) * total).any(axis=0) & (held > 1))
+                    rows.append(np.full(len(at), row + i))
+                    keys.append(own[at].view(np.int64))
+                    sizes.append(np.stack([left[0, at], np.full(len(at), total[0, 0]), left[1, at], np.full(len(at), total[1, 0])]))
+                at = pa.array(np.concatenate(rows))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(at), batch.column(1).take(at), pa.array(np.concatenate(keys)),
+                     *(pa.array(c.astype(np.float32)) for c in np.concatenate(sizes, axis=1))],
+                    ["text_id", "label", "shingle", "left", "total", "left_weight", "total_weight"])
+
+    kind = texts.schema["text_id"].dataType.simpleString()
+    return texts.select("text_id", "label", "text").mapInArrow(
+        rarest, f"text_id {kind}, label {kind}, shingle long, left float, total float, left_weight float, total_weight float")
+
+
+def sharing_rare_shingles(rare: DataFrame, threshold: float) -> DataFrame:
+    """(a, b, class_1, class_2): every two texts of different classes that may reach `threshold`, from `rarest_shingles`."""
+    shared = rare.groupBy("shingle").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y").select("shingle")
+    rare = saved(rare.join(shared, "shingle", "left_semi"), "rare-shingles")
+    share = (threshold - 1e-6) / (1 + threshold)  # alike texts have at least this share of both totals in common
+    enough = [F.least(f"a.{left}", f"b.{left}") >= share * (F.col(f"a.{total}") + F.col(f"b.{total}"))
+              for left, total in (("left", "total"), ("left_weight", "total_weight"))]
+    return rare.alias("a").join(rare.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.text_id") < F.col("b.text_id"))
+                                & (F.col("a.label") != F.col("b.label")) & (enough[0] | enough[1])).select(
+        F.col("a.text_id").alias("a"), F.col("b.text_id").alias("b"),
+        F.least("a.label", "b.label").alias("class_1"), F.greatest("a.label", "b.label").alias("class_2")).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id, kept) for each row: class_id is the least doc_id of all texts linked to it.
 
@@ -192,8 +273,20 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return pa.array([s for i in range(0, len(first), 256)
                          for s in similarities(first.slice(i, 256), second.slice(i, 256), weights.value)], pa.float64())
 
-    labels, compared, turn = candidates.select(F.col("doc_id").alias("text_id"), F.col("doc_id").alias("label")), None, 0
     side = lambda c: bodies.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return saved(pairs.join(side("a"), "a").join(side("b"), "b").where(similarity("text_a", "text_b") >= threshold)
+                     .select("class_1", "class_2").distinct(), "links")
+
+    def joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+        # Only classes that a link joins are merged, so late rounds search a small graph.
+        ends = links.select(F.explode(F.array("class_1", "class_2")).alias("old"), F.struct("class_1", "class_2").alias("link"))
+        merged = connected_components(ends, "old").select("old", F.col("label").alias("new"))
+        return saved(labels.join(merged, labels["label"] == merged["old"], "left").select(
+            "text_id", F.coalesce("new", "label").alias("label")), "classes")
+
+    labels, compared, turn = candidates.select(F.col("doc_id").alias("text_id"), F.col("doc_id").alias("label")), None, 0
     while True:
         rows = members.join(labels, "text_id")
         # One order for all buckets, so that a large group has the same leaders in each and few pairs.
@@ -205,18 +298,23 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             F.least("text_id", "leader.text_id").alias("a"), F.greatest("text_id", "leader.text_id").alias("b"),
             F.least("label", "leader.label").alias("class_1"), F.greatest("label", "leader.label").alias("class_2")).distinct()
         pairs = saved(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
-        links = saved(pairs.join(side("a"), "a").join(side("b"), "b").where(similarity("text_a", "text_b") >= threshold)
-                      .select("class_1", "class_2").distinct(), "links")
-        if turn and links.isEmpty():
-            break
-        # Only classes that a link joins are merged, so late rounds search a small graph.
-        ends = links.select(F.explode(F.array("class_1", "class_2")).alias("old"), F.struct("class_1", "class_2").alias("link"))
-        merged = connected_components(ends, "old").select("old", F.col("label").alias("new"))
-        labels = saved(labels.join(merged, labels["label"] == merged["old"], "left").select(
-            "text_id", F.coalesce("new", "label").alias("label")), "classes")
+        links = verified(pairs)
+        labels = joined(labels, links)
         pairs = pairs.select("a", "b")
         compared = pairs if compared is None else compared.unionByName(pairs)
         turn += 1
+        if turn > 1 and links.count() <= WORTHWHILE * pairs.count():
+            break
+
+    # The first leader of a bucket of two has met the other text; larger buckets can hold pairs that never met.
+    rows = members.join(labels, "text_id")
+    unsettled = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("x"), F.max("label").alias("y")) \
+        .where("n > 2 and x <> y").select("bucket")
+    left = saved(rows.join(unsettled, "bucket", "left_semi").select("text_id", "label").distinct()
+                 .join(bodies.withColumnRenamed("doc_id", "text_id"), "text_id"), "unsettled")
+    counts = spark.sparkContext.broadcast(holders(left.select("text")))
+    pairs = sharing_rare_shingles(rarest_shingles(left, counts, weights, threshold), threshold)
+    labels = joined(labels, verified(saved(pairs.join(compared, ["a", "b"], "left_anti"), "pairs")))
 
     classes = saved(texts.join(labels, "text_id", "left").select("key_1", "key_2", F.coalesce("label", "text_id").alias("class_id")), "text-classes")
     worded = sketched.select("doc_id", "key_1", "key_2").join(classes, ["key_1", "key_2"]).select("doc_id", "class_id")

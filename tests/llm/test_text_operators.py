@@ -69,6 +69,14 @@ def test_near_duplicates_link_chains_within_a_large_group(spark):
     assert {r["class_id"] for r in got} == {0} and len(got) == 40
 
 
+def test_near_duplicates_link_every_pair_among_texts_with_a_common_passage(spark):
+    # Any two texts are 0.79 alike; 2i and 2i + 1 share eight more words, which makes them 0.85 alike.
+    passage = prose(20, 181)
+    rows = [(i, f"{passage} {prose(1000 + i // 2, 8)} {prose(2000 + i, 15)}") for i in range(80)]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {i: i - i % 2 for i in range(80)}
+
+
 def test_a_bloom_filter_passes_every_key(spark):
     keys, rows = spark.range(0, 1000, 7), spark.range(1000).withColumnRenamed("id", "doc_id")
     for bits in (1 << 13, 1 << 20):
