@@ -19,8 +19,14 @@ from fhirline.sources.tables import read_table
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts whose language cannot be told (null, without letters); fill in languages that are missing."""
-    judged = language_id.identify(docs, language_id.train(docs, default_vocabulary()))
+    """Drop texts whose language cannot be told (null, without letters); fill in languages that are missing.
+
+    If no text has a language to learn from, only texts without letters go, and none is filled in.
+    """
+    model = language_id.train(docs, default_vocabulary())
+    if not model.languages:
+        return docs.where(language_id.has_letter(F.col("text")))
+    judged = language_id.identify(docs, model)
     return judged.where(F.col("lang_pred") != language_id.UNDETERMINED) \
         .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
