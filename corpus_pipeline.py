@@ -32,9 +32,14 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near-duplicates, and one of rows that repeat id and text."""
-    dropped = near_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti")
+    """Keep one document of each class of near-duplicates, and one of rows that repeat id and text.
+
+    Different texts may share a doc_id, so each is told apart by its id and a hash of its text.
+    """
+    keyed = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    dropped = near_dedup.near_duplicates(keyed.where("doc_id is not null"), "_key").where("not kept") \
+        .select(F.col("doc_id").alias("_key")).distinct()
+    kept = keyed.join(dropped, "_key", "left_anti").drop("_key")
     again = saved(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
     if not again.isEmpty():
         repeated = kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])

@@ -7,3 +7,11 @@ from tests.llm.test_text_operators import prose
 def test_texts_stay_when_no_language_is_known(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "12 %", None), (3, None, "en")], "doc_id long, text string, lang string")
     assert [tuple(r) for r in corpus_pipeline.keep_identified(spark, docs, "").collect()] == [(1, "some words", None)]
+
+
+def test_a_text_stays_when_another_with_its_id_is_a_copy(spark):
+    copied, unique = prose(31, 100), prose(32, 100)
+    rows = [(1, copied), (2, copied + " more"), (2, unique), (2, unique), (None, copied)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert {tuple(r) for r in got} == {(1, copied), (2, unique), (None, copied)} and len(got) == 3
