@@ -42,7 +42,7 @@ def _integers(values: np.ndarray, parts: int) -> np.ndarray:
     """Integer parts (part, vector, component) of vectors (vector, component)."""
     bound = largest(values.shape[1] // parts)
     scaled = np.clip(np.floor(values.astype(np.float64) * SCALE), -bound, bound).astype(np.int64)
-    return scaled.reshape(len(values), parts, -1).transpose(1, 0, 2)
+    return scaled.reshape(len(values), parts, values.shape[1] // parts).transpose(1, 0, 2)
 
 
 def first_codebooks(vectors: DataFrame, id_column: str, column: str, parts: int = PARTS, entries: int = ENTRIES) -> np.ndarray:
