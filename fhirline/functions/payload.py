@@ -21,15 +21,25 @@ def _kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
+def _once(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """`df` with `value` as a column that is computed once a row, however often it is used or filtered on.
+
+    The optimizer copies the expression of a plain column into every use of it and into filters that it
+    moves below; it leaves what comes out of an explode alone.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def parse_updates(updates: DataFrame, payload: str = "payload") -> DataFrame:
     """Add the parsed fields of each message and `reason`, null for a message that can be applied.
 
     Added columns: file_name, and for each ledger value column `<c>` its text and `has_<c>`.
     """
     text = F.col(payload)
-    marked = F.try_parse_json(marked_array(text))
-    one_value = F.try_variant_get(marked, "$[1]", "string") == end_mark(text)
-    v = F.when(one_value, F.variant_get(marked, "$[0]", "variant"))
+    marked = _once(updates, F.try_parse_json(marked_array(text)), "_marked")
+    one_value = F.try_variant_get("_marked", "$[1]", "string") == end_mark(text)
+    messages = _once(marked, F.when(one_value, F.variant_get("_marked", "$[0]", "variant")), "_message")
+    v = F.col("_message")
     is_object = F.coalesce(_kind(v).startswith("OBJECT"), F.lit(False))
     name_v = F.variant_get(v, "$.file_name", "variant")
     name_ok = (
@@ -53,4 +63,4 @@ def parse_updates(updates: DataFrame, payload: str = "payload") -> DataFrame:
         cols.append(F.try_variant_get(v, f"$.{c}", "string").alias(c))
         cols.append(F.coalesce(F.variant_get(v, f"$.{c}", "variant").isNotNull(), F.lit(False)).alias(f"has_{c}"))
     cols.append(reason.alias("reason"))
-    return updates.select(*cols)
+    return messages.select(*cols)

@@ -138,7 +138,7 @@ def encode_json_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = _staged(spark, data_dir).drop("abs_file_name")
-    winners = merge.latest_per_key(staged, "id", merge.STAGED_ORDER)
+    winners = merge.latest_per_key(staged, "id", merge.staged_order())
     return winners.select(*resource_row_columns())
 
 

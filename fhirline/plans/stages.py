@@ -18,13 +18,15 @@ from fhirline.functions.dates import invalid_date_text
 from fhirline.functions.filenames import base_name
 from fhirline.operators.constraints import too_long
 from fhirline.operators.ledger import pending_files, upsert_statuses
-from fhirline.operators.merge import STAGED_ORDER, latest_per_key, upsert_organizations, upsert_qualifications
+from fhirline.operators.merge import (
+    STAGED_ORDER, latest_per_key, staged_order, upsert_organizations, upsert_qualifications,
+)
 from fhirline.operators.validation import document_verdict
 from fhirline.plans.workspace import Workspace, clock
 from fhirline.schemas import MSG_INGESTED, MSG_LOADED, MSG_MALFORMED, MSG_VALID, RESOURCE_FIELDS
 from fhirline.sources.filecopy import remove_paths
 from fhirline.sources.landing import (
-    DOC_EMPTY, DOC_OK, explode_resources, is_organization_file, parse_documents,
+    DOC_EMPTY, DOC_OK, explode_resources, on_organization_route, parse_documents,
 )
 from fhirline.sources.staging import partition_dirs, read_staging, write_staging
 
@@ -42,12 +44,12 @@ def ready_files(ledger: DataFrame, action: str, retry: bool = False) -> DataFram
 
 
 def _batch_documents(landed: DataFrame, ledger: DataFrame, action: str, retry: bool = False) -> DataFrame:
-    """Landed Organization documents whose ledger status makes them ready for `action`.
+    """Landed Organization documents whose ledger status makes them ready for `action`, whatever their names.
 
     Where several landed paths end in one file name, the one modified last counts. The paths are
     picked before any text is read.
     """
-    files = landed.where(is_organization_file(F.col("path"))) \
+    files = landed.where(on_organization_route(F.col("path"))) \
         .withColumn("file_name", base_name(F.col("path")))
     latest = files.join(ready_files(ledger, action, retry), "file_name", "left_semi") \
         .groupBy("file_name").agg(F.max_by("path", F.struct("modified_at", "path")).alias("path"))
@@ -158,7 +160,7 @@ def load_stage(ws: Workspace, staged: DataFrame | None = None, now: dt.datetime
     failed = [f"{n} {k.replace('_', ' ')}" for k, n in problems.asDict().items() if n]
     if not failed:
         # Only the winning resource of each id brings its qualifications.
-        winners = latest_per_key(batch, "id", STAGED_ORDER, STAGED_ORDER + RESOURCE_FIELDS)
+        winners = latest_per_key(batch, "id", staged_order(), STAGED_ORDER + RESOURCE_FIELDS)
         ws.organization.publish(upsert_organizations(batch, ws.organization.read()))
         ws.qualification.publish(upsert_qualifications(winners, ws.qualification.read()))
         outcome = per_file.select("file_name", F.lit("LOAD_SUCCESS").alias("status"),

@@ -69,10 +69,15 @@ def on_organization_route(path: Column) -> Column:
     return (r["file_format"] == "JSON") & (r["process"] == "administration") & (r["subprocess"] == "organization")
 
 
-def is_organization_file(path: Column) -> Column:
-    """On route JSON/administration/organization and not a partial copy or hidden file."""
-    name = base_name(path)
-    return on_organization_route(path) & ~name.startswith("_") & ~name.startswith(".")
+def is_organization_file(path: Column, hidden: tuple[str, ...] = ("_", ".")) -> Column:
+    """On route JSON/administration/organization, with a name that no prefix in `hidden` begins.
+
+    By default partial copies and hidden files are left out.
+    """
+    given = on_organization_route(path)
+    for prefix in hidden:
+        given &= ~base_name(path).startswith(prefix)
+    return given
 
 
 def parse_documents(landed: DataFrame, content: str = "content") -> DataFrame:

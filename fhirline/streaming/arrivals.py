@@ -22,6 +22,9 @@ from fhirline.sources import hadoopfs
 from fhirline.sources.landing import is_organization_file, parse_documents
 from fhirline.streaming.sources import run_to_end
 
+# Names that begin so belong to copies still under way.
+PARTIAL_COPY = ("_",)
+
 
 class ArrivalValidator:
     def __init__(self, ws: Workspace, now: dt.datetime | None = None):
@@ -30,7 +33,7 @@ class ArrivalValidator:
         self.verdicts = f"{ws.root}/arrival_verdicts"
 
     def verdicts_of(self, batch: DataFrame) -> DataFrame:
-        docs = parse_documents(batch.where(is_organization_file(F.col("path"))))
+        docs = parse_documents(batch.where(is_organization_file(F.col("path"), PARTIAL_COPY)))
         description = document_verdict()
         return docs.select(
             base_name(F.col("path")).alias("file_name"), "path", "modified_at",

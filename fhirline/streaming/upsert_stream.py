@@ -1,6 +1,6 @@
 """Upserting staged resources into the organization table as they stream in.
 
-The table keeps, per id, the (file_name, position) of the staged row it holds. A micro-batch
+The table keeps, per id, the file, position and JSON text of the staged row it holds. A micro-batch
 first picks its own winner per id, then replaces a stored row only when its winner is later
 than the stored row's source, so rows can arrive in any order or again without an older row
 ever winning. Each batch publishes a complete new table version.
@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fhirline.operators.merge import STAGED_ORDER, latest_per_key
+from fhirline.operators.merge import latest_per_key, staged_order
 from fhirline.plans.workspace import Workspace
 from fhirline.schemas import PARENT_COLUMNS
 from fhirline.streaming.sources import run_to_end
 
-SOURCE_COLUMNS = ["_src_file", "_src_pos"]
+# Names and types of what `staged_order` gives for the row that the table holds.
+SOURCE_COLUMNS = {"_src_file": "string", "_src_pos": "bigint", "_src_text": "string"}
 
 
 class OrganizationUpserter:
@@ -25,22 +26,19 @@ class OrganizationUpserter:
         self.store = ws.table("organization_stream")
 
     def start_from(self, organization: DataFrame) -> None:
-        self.store.publish(organization.select(
-            *PARENT_COLUMNS, F.lit(None).cast("string").alias("_src_file"),
-            F.lit(None).cast("bigint").alias("_src_pos"),
-        ))
+        none = [F.lit(None).cast(kind).alias(name) for name, kind in SOURCE_COLUMNS.items()]
+        self.store.publish(organization.select(*PARENT_COLUMNS, *none))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        winners = latest_per_key(batch, "id", STAGED_ORDER, STAGED_ORDER + PARENT_COLUMNS).select(
-            *PARENT_COLUMNS, F.col("file_name").alias("_src_file"), F.col("position").alias("_src_pos")
-        )
+        placed = batch.select(*PARENT_COLUMNS, *(c.alias(name) for c, name in zip(staged_order(), SOURCE_COLUMNS)))
+        winners = latest_per_key(placed, "id", [F.col(c) for c in SOURCE_COLUMNS])
         stored = self.store.read()
         b = winners.select(*[F.col(c).alias(f"b_{c}") for c in winners.columns])
         joined = stored.join(b, stored["id"] == b["b_id"], "full_outer")
         newer = F.col("id").isNull() | (
             F.col("b_id").isNotNull()
             & (F.col("_src_file").isNull()
-               | (F.struct(F.col("b__src_file"), F.col("b__src_pos")) > F.struct("_src_file", "_src_pos")))
+               | (F.struct(*(f"b_{c}" for c in SOURCE_COLUMNS)) > F.struct(*SOURCE_COLUMNS)))
         )
         cols = [F.when(newer, F.col(f"b_{c}")).otherwise(F.col(c)).alias(c) for c in winners.columns]
         self.store.publish(joined.select(*cols))

@@ -1,12 +1,16 @@
 """The Spark reader of landed documents against a plain-Python reading of the same text."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 import pytest
 
 from fhirline import jobs
-from fhirline.schemas import ORGANIZATION_RESOURCE
+from fhirline.plans.stages import validate_stage
+from fhirline.plans.workspace import Workspace
+from fhirline.schemas import LEDGER_SCHEMA, ORGANIZATION_RESOURCE
+from fhirline.streaming.arrivals import ArrivalValidator
 from tests.conftest import data_dir
 from tests.docref import classify, json_text, verdict
 
@@ -124,3 +128,14 @@ def test_stream_validate_arrivals(spark, folder):
             expected[f["path"].rsplit("/", 1)[-1]] = (d == "Validated successfully", d)
     actual = {r.file_name: (r.validated, r.description) for r in jobs.stream_validate_arrivals(spark, folder).collect()}
     assert actual == expected
+
+
+def test_ledger_files_are_read_whatever_their_names(spark):
+    """Names that look hidden are made up here: a ready ledger entry decides, and streams skip only partial copies."""
+    names = ["_a.JSON", ".b.JSON", "c.JSON"]
+    rows = [(f"file:/z/JSON/administration/organization/{n}", dt.datetime(2024, 1, 1), 2, "[]") for n in names]
+    landed = spark.createDataFrame(rows, "path string, modified_at timestamp_ntz, length bigint, content string")
+    ws = Workspace.create(spark)
+    ws.start_from(ledger=spark.createDataFrame([(n, None, "UPLOAD_SUCCESS", None, None, None) for n in names], LEDGER_SCHEMA))
+    assert sorted(r.file_name for r in validate_stage(ws, landed).collect()) == sorted(names)
+    assert sorted(r.file_name for r in ArrivalValidator(ws).verdicts_of(landed).collect()) == [".b.JSON", "c.JSON"]

@@ -5,10 +5,14 @@ import json
 
 from pyspark.sql import functions as F
 
-from fhirline.operators.ledger import merge_ledger
-from fhirline.operators.merge import upsert_organizations, upsert_qualifications, winning_parents
-from fhirline.plans.workspace import ORGANIZATION_SCHEMA, QUALIFICATION_SCHEMA
+from fhirline.operators.ledger import merge_ledger, quarantine_bad_updates
+from fhirline.operators.merge import (
+    latest_per_key, staged_order, upsert_organizations, upsert_qualifications, winning_parents,
+)
+from fhirline.plans.stages import load_stage
+from fhirline.plans.workspace import ORGANIZATION_SCHEMA, QUALIFICATION_SCHEMA, Workspace
 from fhirline.schemas import LEDGER_SCHEMA
+from fhirline.streaming.upsert_stream import OrganizationUpserter
 from tests.builders import org, staged
 
 
@@ -72,3 +76,29 @@ def test_ledger_partial_updates(spark):
     assert by_receipt["f1"].updated == r[1] and by_receipt["new"].created == r[2]
     quoted = merge_ledger(ledger, updates.where(F.col("update_id") == 1), now).where("file_name = 'f1'").first()
     assert quoted.description == "it's fine"
+
+
+def test_tied_rows_are_settled_by_their_text_in_any_order(spark):
+    """Rows made up to share id, file and position: the greater JSON text wins, in batches and streams."""
+    tied = [("A.JSON", 0, json.dumps(org("a", name))) for name in ("aaa", "zzz", "mmm")]
+    for rows in (tied, tied[::-1]):
+        batch = staged(spark, rows)
+        none = spark.createDataFrame([], ORGANIZATION_SCHEMA)
+        assert [r.name for r in latest_per_key(batch, "id", staged_order()).collect()] == ["zzz"]
+        assert [r.name for r in upsert_organizations(batch, none).collect()] == ["zzz"]
+        upserter = OrganizationUpserter(Workspace.create(spark))
+        upserter.start_from(none)
+        for number, row in enumerate(rows):
+            upserter.apply_batch(staged(spark, [row]), number)
+        assert [r.name for r in upserter.table().collect()] == ["zzz"]
+        ws = Workspace.create(spark)
+        ws.import_tables(staged=batch)
+        ws.start_from(ledger=spark.createDataFrame([("A.JSON", None, "INGESTION_SUCCESS", None, None, None)], LEDGER_SCHEMA))
+        load_stage(ws)
+        assert [r.name for r in ws.organization.read().collect()] == ["zzz"]
+
+
+def test_each_change_message_is_parsed_once(spark):
+    schema = "update_id bigint, emitted_at timestamp_ntz, received_at timestamp_ntz, payload string"
+    plan = quarantine_bad_updates(spark.createDataFrame([], schema))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1

@@ -27,11 +27,6 @@ SQL = reference_sql()
 NAMES = sorted(n for n in SQL if n not in ELSEWHERE)
 
 
-# Queries keeping the latest row per id: rows that share (file_name, position) but differ
-# elsewhere are equally latest, so any one of them may win.
-LATEST_ROW = {"latest_per_key", "upsert_organizations", "stream_upsert_organizations"}
-
-
 def query(name):
     return SPECIAL.get(name) or getattr(jobs, name)
 
@@ -46,12 +41,5 @@ def test_matches_reference_sql(spark, name, dataset):
     df = query(name)(spark, folder)
     assert df.columns == cols
     actual = rows_of(df.collect())
-    if name in LATEST_ROW:
-        _, tied_rows = run_duckdb(folder, SQL[name].replace("row_number()", "rank()"))
-        candidates = rows_of(tied_rows)
-        key = cols.index("id")
-        assert sorted(r[key] for r in actual.elements()) == sorted({r[key] for r in candidates})
-        assert set(actual) <= set(candidates), diff(candidates, actual)
-        return
     expected = rows_of(expected_rows)
     assert actual == expected, diff(expected, actual)
