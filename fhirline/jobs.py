@@ -18,7 +18,7 @@ from fhirline.operators import (
     validation, zones,
 )
 from fhirline.operators.normalize import parent_row_columns, resource_row_columns, stored_qualification_columns
-from fhirline.plans import export, pipeline, sensor, snapshot, stages
+from fhirline.plans import export, pipeline, salvage, sensor, snapshot, stages
 from fhirline.plans.workspace import Workspace
 from fhirline.schemas import DEFAULT_PREFIX, READY_STATUS
 from fhirline.sources.jdbc import read_jdbc_table
@@ -345,6 +345,18 @@ def ingest_validated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.ingest_stage(ws, _landed(spark, data_dir))
 
 
+def ingest_xml_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the landed XML Organization files and read their rows back, in the form of those of JSON files."""
+    ws = _workspace(spark)
+    stages.ingest_xml(ws, _landed(spark, data_dir))
+    return read_staging(spark, ws.staging).select(*resource_row_columns())
+
+
+def salvage_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split every landed file that some resources reject into a corrected file and the rejected resources."""
+    return salvage.split_rejected_files(_workspace(spark), _landed(spark, data_dir))
+
+
 def load_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the rows of ingested files, then merge them into both tables after all checks."""
     ws = _workspace(spark)

@@ -24,9 +24,11 @@ from fhirline.operators.merge import (
 from fhirline.operators.validation import document_verdict
 from fhirline.plans.workspace import Workspace, clock
 from fhirline.schemas import MSG_INGESTED, MSG_LOADED, MSG_MALFORMED, MSG_VALID, RESOURCE_FIELDS
+from fhirline.sources.fhir_xml import parse_xml_documents
 from fhirline.sources.filecopy import remove_paths
 from fhirline.sources.landing import (
-    DOC_EMPTY, DOC_OK, explode_resources, on_organization_route, parse_documents,
+    DOC_EMPTY, DOC_OK, explode_resources, is_organization_file, latest_of_each_name, on_organization_route,
+    parse_documents,
 )
 from fhirline.sources.staging import partition_dirs, read_staging, write_staging
 
@@ -44,16 +46,12 @@ def ready_files(ledger: DataFrame, action: str, retry: bool = False) -> DataFram
 
 
 def _batch_documents(landed: DataFrame, ledger: DataFrame, action: str, retry: bool = False) -> DataFrame:
-    """Landed Organization documents whose ledger status makes them ready for `action`, whatever their names.
+    """Landed Organization documents whose ledger status makes them ready for `action`.
 
-    Where several landed paths end in one file name, the one modified last counts. The paths are
-    picked before any text is read.
+    The ledger alone decides: names that look hidden are read too.
     """
-    files = landed.where(on_organization_route(F.col("path"))) \
-        .withColumn("file_name", base_name(F.col("path")))
-    latest = files.join(ready_files(ledger, action, retry), "file_name", "left_semi") \
-        .groupBy("file_name").agg(F.max_by("path", F.struct("modified_at", "path")).alias("path"))
-    return files.select("path", "file_name", "content").join(latest.select("path"), "path", "left_semi")
+    files = landed.where(on_organization_route(F.col("path"))).withColumn("file_name", base_name(F.col("path")))
+    return latest_of_each_name(files.join(ready_files(ledger, action, retry), "file_name", "left_semi"))
 
 
 def _remove_consumed(ws: Workspace, paths: DataFrame, zone: str) -> None:
@@ -86,6 +84,14 @@ def validate_stage(ws: Workspace, landed: DataFrame, now: dt.datetime | None = N
     return recorded
 
 
+def _stage_resources(ws: Workspace, parsed: DataFrame) -> None:
+    """Each file's resources replace its staging partition; a file without any loses it."""
+    resources = explode_resources(parsed.withColumn("abs_file_name", F.col("path")), ["file_name", "abs_file_name"])
+    write_staging(resources, ws.staging)
+    emptied = parsed.where(F.coalesce(F.size("resources"), F.lit(0)) == 0).select("file_name")
+    _remove_consumed(ws, partition_dirs(ws.spark, ws.staging, emptied).withColumnRenamed("dir", "target"), ws.staging)
+
+
 def ingest_stage(ws: Workspace, landed: DataFrame, now: dt.datetime | None = None,
                  retry: bool = False) -> DataFrame:
     """Stage every validated file, or none: one common outcome for the batch.
@@ -102,12 +108,7 @@ def ingest_stage(ws: Workspace, landed: DataFrame, now: dt.datetime | None = Non
     bad = parsed.where(~F.col("doc_status").isin(DOC_OK, DOC_EMPTY)).select("file_name")
     bad_count = bad.count()
     if bad_count == 0:
-        resources = explode_resources(
-            parsed.withColumn("abs_file_name", F.col("path")), ["file_name", "abs_file_name"]
-        )
-        write_staging(resources, ws.staging)
-        emptied = parsed.where(F.coalesce(F.size("resources"), F.lit(0)) == 0).select("file_name")
-        _remove_consumed(ws, partition_dirs(ws.spark, ws.staging, emptied).withColumnRenamed("dir", "target"), ws.staging)
+        _stage_resources(ws, parsed)
         outcome = parsed.select(
             "file_name", F.lit("INGESTION_SUCCESS").alias("status"), F.lit(MSG_INGESTED).alias("description"),
             F.coalesce(F.size("resources"), F.lit(0)).cast("bigint").alias("resources"),
@@ -128,6 +129,20 @@ def ingest_stage(ws: Workspace, landed: DataFrame, now: dt.datetime | None = Non
     return recorded
 
 
+def ingest_xml(ws: Workspace, landed: DataFrame) -> DataFrame:
+    """Stage the landed XML files like JSON ones; (file_name, path, resources, reason) for each file.
+
+    Every file stands for itself: one that cannot be read gives its reason and no rows, and stops no other.
+    """
+    files = landed.where(is_organization_file(F.col("path"), file_format="XML"))
+    parsed = parse_xml_documents(latest_of_each_name(files)).persist(StorageLevel.MEMORY_AND_DISK)
+    _stage_resources(ws, parsed)
+    outcome = ws.record_outcome("xml_ingestion", parsed.select(
+        "file_name", "path", F.coalesce(F.size("resources"), F.lit(0)).cast("bigint").alias("resources"), "reason"))
+    parsed.unpersist()
+    return outcome
+
+
 def load_problems(batch: DataFrame) -> DataFrame:
     """One row of counts of the reasons the tables would refuse the batch."""
     bad_period = F.exists(

@@ -10,7 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fhirline.session import ship_package
@@ -84,6 +85,32 @@ def copy_files(df: DataFrame, source: str, target: str, keep: list[str] | None =
         .mapInPandas(_copy_batches, schema)
 
 
+def list_zone(spark: SparkSession, root: str, folders: bool = False) -> DataFrame:
+    """(target, name, bytes) of every file below `root`, or with `folders` of the folders directly in it.
+
+    An executor walks the tree folder by folder; files without content are listed like any other.
+    """
+    ship_package(spark)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs as pafs
+
+        for start in (target for batch in batches for target in batch.column(0).to_pylist()):
+            store, top = open_store(start)
+            waiting = [top.rstrip("/")]
+            while waiting:
+                infos = store.get_file_info(pafs.FileSelector(waiting.pop(), allow_not_found=True))
+                inner = [i for i in infos if i.type == pafs.FileType.Directory]
+                found = inner if folders else [i for i in infos if i.type == pafs.FileType.File]
+                waiting += [] if folders else [i.path for i in inner]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([start + i.path[len(top):] for i in found], pa.string()), pa.array([i.base_name for i in found], pa.string()),
+                     pa.array([i.size or 0 for i in found], pa.int64())], ["target", "name", "bytes"])
+
+    return spark.createDataFrame([(root.rstrip("/"),)], "root string") \
+        .mapInArrow(walk, "target string, name string, bytes long")
+
+
 def _remove_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     from pyarrow import fs as pafs
 

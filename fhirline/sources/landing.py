@@ -63,18 +63,18 @@ def route_columns(path: Column) -> dict[str, Column]:
     return {"file_format": fmt, "process": process, "subprocess": subprocess}
 
 
-def on_organization_route(path: Column) -> Column:
-    """On route JSON/administration/organization (partial copies included)."""
+def on_organization_route(path: Column, file_format: str = "JSON") -> Column:
+    """On route {file_format}/administration/organization (partial copies included)."""
     r = route_columns(path)
-    return (r["file_format"] == "JSON") & (r["process"] == "administration") & (r["subprocess"] == "organization")
+    return (r["file_format"] == file_format) & (r["process"] == "administration") & (r["subprocess"] == "organization")
 
 
-def is_organization_file(path: Column, hidden: tuple[str, ...] = ("_", ".")) -> Column:
-    """On route JSON/administration/organization, with a name that no prefix in `hidden` begins.
+def is_organization_file(path: Column, hidden: tuple[str, ...] = ("_", "."), file_format: str = "JSON") -> Column:
+    """On route {file_format}/administration/organization, with a name that no prefix in `hidden` begins.
 
     By default partial copies and hidden files are left out.
     """
-    given = on_organization_route(path)
+    given = on_organization_route(path, file_format)
     for prefix in hidden:
         given &= ~base_name(path).startswith(prefix)
     return given
@@ -119,6 +119,16 @@ def parse_documents(landed: DataFrame, content: str = "content") -> DataFrame:
         .drop("_docs", "_doc", "_first", "_objects", "_parsed")
 
 
+def latest_of_each_name(files: DataFrame) -> DataFrame:
+    """(path, file_name, content) of landed files; where several paths end in one name, the one modified last.
+
+    The paths are picked before any text is read.
+    """
+    named = files.withColumn("file_name", base_name(F.col("path")))
+    latest = named.groupBy("file_name").agg(F.max_by("path", F.struct("modified_at", "path")).alias("path"))
+    return named.select("path", "file_name", "content").join(latest.select("path"), "path", "left_semi")
+
+
 def explode_resources(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """One row per resource of each well-formed document, with its 0-based position.
 

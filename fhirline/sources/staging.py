@@ -7,7 +7,7 @@ tasks in parallel instead of a single one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,12 +53,17 @@ def read_staging(spark: SparkSession, root: str, files: DataFrame | None = None)
     return staged
 
 
+def partition_file(folder: Column) -> Column:
+    """The file_name that a partition folder's name ('file_name=...') stands for."""
+    written = F.replace(F.regexp_extract(folder, r"^file_name=(.*)$", 1), F.lit("+"), F.lit("%2B"))
+    return F.try_url_decode(written)
+
+
 def partition_dirs(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
     """Partition directories that exist for `files`, as a `dir` column, from a listing of the files alone."""
     if not hadoopfs.exists(spark, root):
         return spark.createDataFrame([], "dir string")
     parts = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     dirs = parts.select(F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("dir")).distinct()
-    written = F.replace(F.regexp_extract("dir", r"/file_name=([^/]*)$", 1), F.lit("+"), F.lit("%2B"))
-    named = dirs.withColumn("file_name", F.try_url_decode(written))
+    named = dirs.withColumn("file_name", partition_file(F.regexp_extract("dir", r"([^/]*)$", 1)))
     return named.join(files.select("file_name").distinct(), "file_name", "left_semi").select("dir")
