@@ -18,7 +18,7 @@ from fhirline.operators import (
     validation, zones,
 )
 from fhirline.operators.normalize import parent_row_columns, resource_row_columns, stored_qualification_columns
-from fhirline.plans import export, pipeline, salvage, sensor, snapshot, stages
+from fhirline.plans import deduplicate, export, pipeline, salvage, sensor, snapshot, stages
 from fhirline.plans.workspace import Workspace
 from fhirline.schemas import DEFAULT_PREFIX, READY_STATUS
 from fhirline.sources.jdbc import read_jdbc_table
@@ -367,6 +367,13 @@ def load_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.load_stage(ws)
 
 
+def merge_duplicate_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One master record for the stored organizations that share identifiers, holding all their qualifications."""
+    ws = _workspace(spark)
+    ws.start_from(organization=_org(spark, data_dir), qualification=_quals(spark, data_dir))
+    return deduplicate.merge_duplicates(ws)
+
+
 def sensor_manifest(spark: SparkSession, data_dir: str, action: str = DEFAULT_ACTION) -> DataFrame:
     """Files ready for `action` per route, also written as the action's manifest file."""
     ws = _workspace(spark)
