@@ -18,7 +18,9 @@ from fhirline.operators import (
     validation, zones,
 )
 from fhirline.operators.normalize import parent_row_columns, resource_row_columns, stored_qualification_columns
-from fhirline.plans import deduplicate, export, pipeline, salvage, sensor, snapshot, stages
+from fhirline.plans import (
+    deduplicate, export, fhir_export, pipeline, postgres_files, salvage, sensor, snapshot, stages,
+)
 from fhirline.plans.workspace import Workspace
 from fhirline.schemas import DEFAULT_PREFIX, READY_STATUS
 from fhirline.sources.jdbc import read_jdbc_table
@@ -461,6 +463,22 @@ def stream_upsert_organizations(spark: SparkSession, data_dir: str) -> DataFrame
     return table.select(*parent_row_columns())
 
 
+# ---- exports as files -------------------------------------------------------------------------
+
+def export_postgres_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of both tables that Postgres loads as they are; rows it would refuse are set aside."""
+    ws = _workspace(spark)
+    ws.start_from(organization=_org(spark, data_dir), qualification=_quals(spark, data_dir))
+    return postgres_files.export_postgres_files(ws)
+
+
+def export_fhir_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored organization as one FHIR JSON resource with its qualifications."""
+    ws = _workspace(spark)
+    ws.start_from(organization=_org(spark, data_dir), qualification=_quals(spark, data_dir))
+    return fhir_export.export_fhir_resources(ws)
+
+
 # ---- database edge ----------------------------------------------------------------------------
 
 def embedded_database_url() -> str:
