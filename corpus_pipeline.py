@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fhirline.llm import decontamination, language_id, mixing, near_dedup, token_files
 from fhirline.llm.pieces import default_vocabulary
-from fhirline.llm.shared import new_folder, saved
+from fhirline.llm.shared import new_folder, saved, unused
 from fhirline.sources.tables import read_table
 
 
@@ -31,15 +31,21 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
         .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
+def _with_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """`docs` with a key in a new column, and its name: the id and a hash of the text, since texts may share an id."""
+    name = unused(docs, "document_key")
+    return docs.withColumn(name, F.struct("doc_id", F.xxhash64("text").alias("text_hash"))), name
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near-duplicates, and one of rows that repeat id and text.
 
-    Different texts may share a doc_id, so each is told apart by its id and a hash of its text.
+    Texts without words and rows with a null id always stay.
     """
-    keyed = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    dropped = near_dedup.near_duplicates(keyed.where("doc_id is not null"), "_key").where("not kept") \
-        .select(F.col("doc_id").alias("_key")).distinct()
-    kept = keyed.join(dropped, "_key", "left_anti").drop("_key")
+    keyed, key = _with_key(docs)
+    dropped = near_dedup.near_duplicates(keyed.where("doc_id is not null"), key).where("not kept") \
+        .select(F.col("doc_id").alias(key)).distinct()
+    kept = keyed.join(dropped, key, "left_anti").drop(key)
     again = saved(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
     if not again.isEmpty():
         repeated = kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
@@ -48,10 +54,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    found = decontamination.find_items(docs, read_table(spark, sf_dir, "benchmark"))
-    leaked = saved(found.select("doc_id").distinct(), "leaked")
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a benchmark item, whatever their id; rows that repeat them go too."""
+    keyed, key = _with_key(docs)
+    found = decontamination.find_items(keyed, read_table(spark, sf_dir, "benchmark"), key)
+    leaked = saved(found.select(F.col("doc_id").alias(key)).distinct(), "leaked")
+    return keyed.join(leaked, key, "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fhirline.llm.words import Words, mix, pieces, shingles, split_words
+from fhirline.llm.worker_memory import free
 from fhirline.session import ship_package
 from fhirline.sources.tables import read_table
 
@@ -161,6 +162,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
         prepared = spark.sparkContext.broadcast(_prepare(*map(list, zip(*block))))
 
         def search(batches: Iterator[pa.RecordBatch], prepared=prepared) -> Iterator[pa.RecordBatch]:
+            free()
             for batch in batches:
                 hits = []
                 for row, some in pieces(batch.column(1)):

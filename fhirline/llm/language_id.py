@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fhirline.llm import pieces as P
+from fhirline.llm.shared import unused
 from fhirline.llm.words import ASCII_LOWER, LETTERS_AND_DIGITS, pieces, split_words
 from fhirline.session import ship_package
 from fhirline.sources.tables import read_table
@@ -147,9 +148,10 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -
                                              ["lang_pred", "lang_score"])
 
     judged = F.when(has_letter(F.col(text_column)), score(F.col(text_column)))
-    return docs.withColumn("_judged", judged).withColumns({
-        "lang_pred": F.coalesce("_judged.lang_pred", F.lit(UNDETERMINED)),
-        "lang_score": F.coalesce("_judged.lang_score", F.lit(0.0))}).drop("_judged")
+    both = unused(docs, "judged")
+    return docs.withColumn(both, judged).withColumns({
+        "lang_pred": F.coalesce(F.col(both)["lang_pred"], F.lit(UNDETERMINED)),
+        "lang_score": F.coalesce(F.col(both)["lang_score"], F.lit(0.0))}).drop(both)
 
 
 def has_letter(text: Column) -> Column:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from fhirline.llm.elias_fano import EliasFano
 from fhirline.llm.shared import new_folder, saved
 from fhirline.llm.words import ASCII_LOWER, BETWEEN_SPACES, pieces, split_words
+from fhirline.llm.worker_memory import kept
 from fhirline.session import ship_package
 from fhirline.sources.remote import map_file, write_file
 from fhirline.sources.tables import read_table
@@ -247,7 +248,7 @@ def train(texts: DataFrame, folder: str) -> tuple[list, list, int]:
         return [], [], 0
 
     def pair_keys(some: pa.Array) -> np.ndarray:
-        vocabulary = _opened(folder, lambda: Vocabulary(words, total))
+        vocabulary = kept(folder, lambda: Vocabulary(words, total))
         hashes, first = tokens(some)
         distinct, of = np.unique(hashes, return_inverse=True)
         number = vocabulary.look_up(distinct)[0].astype(np.uint64)[of]
@@ -258,23 +259,12 @@ def train(texts: DataFrame, folder: str) -> tuple[list, list, int]:
 
     def write_pairs(part: int, keys: np.ndarray, counts: np.ndarray) -> dict:
         path = f"{folder}/pairs-{part}-{uuid.uuid4().hex}"
-        write_file(path, *Pairs.encode(keys, counts, _opened(folder, lambda: Vocabulary(words, total))))
+        write_file(path, *Pairs.encode(keys, counts, kept(folder, lambda: Vocabulary(words, total))))
         return {"part": part, "path": path, "keys": len(keys), "total": int(counts.sum()), "points": []}
 
     return words, listed(count_keys(texts, pair_keys, _bounds(words, ranges), write_pairs)), total
 
 
-_open: dict[str, object] = {}
-
-
-def _opened(name: str, make: Callable):
-    """What `make` returned for this name earlier in this worker process; other names are forgotten."""
-    if name not in _open:
-        _open.clear()
-        _open[name] = make()
-    return _open[name]
-
-
 def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every row of `docs`.
 
@@ -288,7 +278,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
     words, pairs, total = train(training.select(texts(training)), folder)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _opened(f"{folder} model", lambda: Model(words, pairs, total))
+        model = kept(f"{folder} model", lambda: Model(words, pairs, total))
         for batch in batches:
             for row, some in pieces(batch.column(1)):
                 n, known, base, own = model.score(some)

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fhirline.llm.shared import saved
+from fhirline.llm.shared import saved, unused
 from fhirline.llm.words import AS_IS, BETWEEN_SPACES, mix, pieces, split_words
+from fhirline.llm.worker_memory import free
 from fhirline.operators.sequences import sequence_numbers
 from fhirline.session import ship_package
 from fhirline.sources.tables import read_table
@@ -143,16 +144,18 @@ def mixed_texts(docs: DataFrame, seed: int = 0) -> DataFrame:
     and so are those without words.
     """
     names = docs.columns
-    kept = saved(docs.withColumns({"_row": F.monotonically_increasing_id(), "_size": word_count("text")}), "mix-input")
-    parts = draw_mix(kept.select(F.col("_row").alias("row"), "doc_id", "source", F.col("_size").alias("size")), seed=seed) \
-        .where("parts is not null").select(F.col("row").alias("_row"), F.col("parts").alias("_parts"))
+    row, size, ranges_of = (unused(docs, name) for name in ("mix_row", "mix_size", "mix_parts"))
+    kept = saved(docs.withColumns({row: F.monotonically_increasing_id(), size: word_count("text")}), "mix-input")
+    parts = draw_mix(kept.select(F.col(row).alias("row"), "doc_id", "source", F.col(size).alias("size")), seed=seed) \
+        .where("parts is not null").select(F.col("row").alias(row), F.col("parts").alias(ranges_of))
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free()
         for batch in batches:
-            for row, some in pieces(batch.column("text")):
+            for start, some in pieces(batch.column("text")):
                 words = split_words(some, BETWEEN_SPACES, AS_IS)
                 rows, texts = [], []
-                for i, ranges in enumerate(batch.column("_parts").slice(row, len(some)).to_pylist()):
+                for i, ranges in enumerate(batch.column(ranges_of).slice(start, len(some)).to_pylist()):
                     own = words.first[i]
                     for turn in range(1, max(r["times"] for r in ranges) + 1):
                         joined: list[list[int]] = []
@@ -161,14 +164,14 @@ def mixed_texts(docs: DataFrame, seed: int = 0) -> DataFrame:
                                 joined[-1][1] = r["end"]
                             elif r["times"] >= turn:
                                 joined.append([r["first"], r["end"]])
-                        rows.append(row + i)
+                        rows.append(start + i)
                         texts.append("\n".join(
                             words.data[words.begin[own + a]:words.end[own + b - 1]].tobytes().decode() for a, b in joined))
                 at = pa.array(rows, pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(texts, pa.string()) if name == "text" else batch.column(name).take(at) for name in names], names)
 
-    mixed = kept.join(parts, "_row").select(*names, "_parts").mapInArrow(take, docs.schema)
+    mixed = kept.join(parts, row).select(*names, ranges_of).mapInArrow(take, docs.schema)
     if "n_chars" in names:
         mixed = mixed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return mixed.select(names)
@@ -180,8 +183,3 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", word_count("text").alias("size")), "sizes")
     taken = F.aggregate("parts", F.lit(0).cast("long"), lambda total, p: total + p["times"] * (p["end"] - p["first"]))
     return draw_mix(rows).select("doc_id", "size", "source_size", "target", F.coalesce(taken, F.lit(0)).alias("taken"))
-
-
-def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mix of all documents as texts."""
-    return mixed_texts(read_table(spark, data_dir, "documents"))

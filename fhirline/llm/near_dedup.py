@@ -24,6 +24,7 @@ from fhirline.llm import bit_slices
 from fhirline.llm.bloom import may_be_among
 from fhirline.llm.shared import saved
 from fhirline.llm.words import Words, mix, pieces, shingles, split_words
+from fhirline.llm.worker_memory import free
 from fhirline.operators.clusters import connected_components
 from fhirline.session import ship_package
 from fhirline.sources.tables import read_table
@@ -114,6 +115,7 @@ def sketches(docs: DataFrame, weights) -> DataFrame:
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free()
         for batch in batches:
             for row, some in pieces(batch.column(1)):
                 words = split_words(pc.utf8_lower(some))

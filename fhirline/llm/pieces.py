@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from fhirline.llm.words import _BASE, _BYTE_CODE, Words, mix
+from fhirline.llm.worker_memory import kept
 
 #: What begins every word in the vocabulary's pieces, in place of the space before it.
 WORD_START = "▁".encode()
@@ -151,15 +152,9 @@ class WordMemory:
         return values, row
 
 
-_memories: dict[str, WordMemory] = {}
-
-
 def word_memory(name: str, width: int, dtype: str) -> WordMemory:
-    """This worker's memory for the values called `name`; those of any other name are forgotten."""
-    if name not in _memories:
-        _memories.clear()
-        _memories[name] = WordMemory(width, dtype, 1_000_000 // width)
-    return _memories[name]
+    """This worker's memory for the values called `name`."""
+    return kept(name, lambda: WordMemory(width, dtype, 1_000_000 // width))
 
 
 def zipf_scores(count: int) -> np.ndarray:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from fhirline.llm.pieces import WordMemory
 from fhirline.llm.shared import new_folder, saved
 from fhirline.llm.words import AS_IS, ASCII_LOWER, BETWEEN_SPACES, pieces, split_words
+from fhirline.llm.worker_memory import kept
 from fhirline.session import ship_package
 from fhirline.sources.remote import map_file, open_store, write_file
 from fhirline.sources.tables import read_table
@@ -96,16 +97,9 @@ class Encoder:
         return self.pool[at], ends[words.first]
 
 
-_encoders: dict[str, Encoder] = {}
-
-
 def _encoder(tokenizer: str) -> Encoder:
     """One encoder for each worker process, so that later tasks know the words of earlier ones."""
-    name = hashlib.sha256(tokenizer.encode()).hexdigest()
-    if name not in _encoders:
-        _encoders.clear()
-        _encoders[name] = Encoder(tokenizer)
-    return _encoders[name]
+    return kept(hashlib.sha256(tokenizer.encode()).hexdigest(), lambda: Encoder(tokenizer))
 
 
 def _serialized(ids: np.ndarray, end_id: int, width: int) -> bytes:
