@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from fhirline.llm import pieces as P
 from fhirline.llm.shared import unused
 from fhirline.llm.words import ASCII_LOWER, LETTERS_AND_DIGITS, pieces, split_words
+from fhirline.llm.worker_memory import free
 from fhirline.session import ship_package
 from fhirline.sources.tables import read_table
 
@@ -67,6 +68,7 @@ def train(labelled: DataFrame, vocabulary_path: str, id_column: str = "doc_id",
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             from sentencepiece import SentencePieceProcessor
 
+            free()
             model = SentencePieceProcessor(model_proto=proto)
             size = model.get_piece_size()
             totals: dict[str, np.ndarray] = {}
@@ -147,7 +149,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -
             yield pa.StructArray.from_arrays([names.take(pa.array(np.concatenate(best))), pa.array(np.concatenate(sure))],
                                              ["lang_pred", "lang_score"])
 
-    judged = F.when(has_letter(F.col(text_column)), score(F.col(text_column)))
+    # Marked so that a filter on the language is not moved below, where every text would be scored once more.
+    judged = F.when(has_letter(F.col(text_column)), score.asNondeterministic()(F.col(text_column)))
     both = unused(docs, "judged")
     return docs.withColumn(both, judged).withColumns({
         "lang_pred": F.coalesce(F.col(both)["lang_pred"], F.lit(UNDETERMINED)),

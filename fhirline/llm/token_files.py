@@ -57,7 +57,7 @@ class Encoder:
     then the ids of a text are those of its words, one after another.
     """
 
-    WORDS = 1_500_000
+    WORDS = 750_000
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
