@@ -85,6 +85,7 @@ def rarity(texts: DataFrame) -> np.ndarray:
     """Weight of each group of shingles: 1 + log10 of all documents over those that hold one of the group."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free()
         totals = np.zeros((1 << FREQUENCY_BITS) + SLICES, np.int64)  # each slice ends with its number of documents
         for batch in batches:
             for _, some in pieces(batch.column(0)):
@@ -184,6 +185,7 @@ def holders(texts: DataFrame) -> np.ndarray:
         return np.minimum(a.astype(np.uint16) + b, MOST_COUNTED).astype(np.uint8)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free()
         totals = np.zeros(1 << COUNT_BITS, np.uint8)
         for batch in batches:
             for _, some in pieces(batch.column(0)):
@@ -207,6 +209,7 @@ def rarest_shingles(texts: DataFrame, counts, weights, threshold: float) -> Data
     """
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free()
         for batch in batches:
             for row, some in pieces(batch.column(2)):
                 runs, first = shingles(split_words(pc.utf8_lower(some)), SHINGLE)
