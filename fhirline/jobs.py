@@ -516,7 +516,7 @@ def read_ledger_jdbc(spark: SparkSession, url: str, table: str = "file_ledger",
     Databases may take texts that differ in case or trailing spaces as equal, so the few rows that
     come back are compared once more, byte by byte.
     """
-    files = read_jdbc_table(spark, url, table, {"preferTimestampNTZ": "true", **(properties or {})})
+    files = read_jdbc_table(spark, url, table, {"preferTimestampNTZ": "true", **(properties or {})}, key="file_name")
     status = READY_STATUS.get(action)
     if status is None:
         return files
