@@ -168,8 +168,8 @@ def load_stage(ws: Workspace, staged: DataFrame | None = None, now: dt.datetime
     spark = ws.spark
     ledger = ws.ledger.read()
     ready = ready_files(ledger, "load", retry)
-    source = staged if staged is not None else read_staging(spark, ws.staging)
-    batch = source.join(ready, "file_name", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = read_staging(spark, ws.staging, ready) if staged is None else staged.join(ready, "file_name", "left_semi")
+    batch = rows.persist(StorageLevel.MEMORY_AND_DISK)
     problems = load_problems(batch).first()
     per_file = batch.groupBy("file_name").agg(F.count(F.lit(1)).alias("resources"))
     failed = [f"{n} {k.replace('_', ' ')}" for k, n in problems.asDict().items() if n]

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from fhirline.schemas import ORGANIZATION_RESOURCE, RESOURCE_FIELDS
 from fhirline.sources import hadoopfs
+from fhirline.sources.filecopy import list_zone
 
 # Column order of the staging zone.
 STAGED_COLUMNS = ["file_name", "position", *RESOURCE_FIELDS, "abs_file_name"]
@@ -42,15 +43,18 @@ def write_staging(resources: DataFrame, root: str, rows_per_writer: int = ROWS_P
 def read_staging(spark: SparkSession, root: str, files: DataFrame | None = None) -> DataFrame:
     """Staged rows, optionally only those of the files in `files` (a file_name column).
 
-    The file filter is a semi join on the partition column, which Spark turns into dynamic
-    partition pruning: directories of other files are never listed or read.
+    The files are first matched with the partition folders that exist, and only those folders are listed
+    and read, however many files there are. Their paths pass through the driver, as those of any table do.
     """
     if not hadoopfs.exists(spark, root):
         return spark.createDataFrame([], STAGED_SCHEMA)
-    staged = spark.read.schema(STAGED_SCHEMA).parquet(root).select(*STAGED_COLUMNS)
+    folders = [root]
     if files is not None:
-        staged = staged.join(files.select("file_name").distinct(), "file_name", "left_semi")
-    return staged
+        there = list_zone(spark, root, folders=True).select("target", partition_file(F.col("name")).alias("file_name"))
+        folders = [r.target for r in there.join(files.select("file_name").distinct(), "file_name", "left_semi").toLocalIterator()]
+        if not folders:
+            return spark.createDataFrame([], STAGED_SCHEMA)
+    return spark.read.schema(STAGED_SCHEMA).option("basePath", root).parquet(*folders).select(*STAGED_COLUMNS)
 
 
 def partition_file(folder: Column) -> Column:

@@ -45,6 +45,18 @@ def test_staging_replaces_only_written_partitions(spark):
     assert [r.id for r in only_b.collect()] == ["b"]
 
 
+def test_only_folders_of_the_wanted_files_are_read(spark):
+    """Names made up with characters that paths and patterns treat specially."""
+    names = ["a b#1%20.JSON", "[x]{y}*?=^.JSON", "é+:'\".JSON", "other.JSON"]
+    ws = Workspace.create(spark)
+    write_staging(staged(spark, [(n, i, json.dumps(org(n))) for i, n in enumerate(names)]), ws.staging)
+    wanted = spark.createDataFrame([(n,) for n in [*names[:3], names[0], "never staged.JSON"]], "file_name string")
+    rows = read_staging(spark, ws.staging, wanted)
+    assert sorted(r.file_name for r in rows.collect()) == sorted(names[:3])
+    assert len(rows.inputFiles()) == 3 and "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert read_staging(spark, ws.staging, wanted.where("file_name like 'never%'")).count() == 0
+
+
 def _land(spark, ws, docs):
     rows = [(f"file:///x/{ROUTE}/{name}", text) for name, text in docs.items()]
     ws.land_documents(spark.createDataFrame(rows, "path string, content string"))
