@@ -8,7 +8,6 @@ from fhirline import jobs
 from fhirline.functions.jsontext import json_text
 from fhirline.plans.postgres_files import export_postgres_files
 from fhirline.plans.workspace import ORGANIZATION_SCHEMA, QUALIFICATION_SCHEMA, Workspace
-from fhirline.schemas import PARENT_COLUMNS
 from fhirline.sources.tables import read_table
 from tests.conftest import data_dir
 
