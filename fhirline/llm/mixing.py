@@ -1,10 +1,12 @@
 """A mix of sources in given proportions, drawn in blocks of words.
 
 The words of a source, document after document, are packed into blocks of one length. A source's
-target fixes how many blocks the mix takes from it, and a multinomial draw spreads these over the
-output shards. Each drawn slot leads, through the source's own pseudorandom permutation of block
-numbers, to one block: every block is taken once before any is taken again. Slots and blocks meet
-in a join on the block number, so a source with a third of all rows is dealt out like any other.
+target fixes how many blocks the whole mix takes from it. Each output shard then draws how many of its
+blocks come from which source: a multinomial draw by what the sources have left, so every shard is a
+small sample of the mix. The draw numbers a source's slots shard by shard, and each slot leads, through
+the source's own pseudorandom permutation of block numbers, to one block: every block is taken once
+before any is taken again. Slots and blocks meet in a join on the block number, so a source with a third
+of all rows is dealt out like any other.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fhirline.llm.shared import saved, unused
 from fhirline.llm.words import AS_IS, BETWEEN_SPACES, mix, pieces, split_words
@@ -30,6 +33,8 @@ WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 8192
+#: Shards that one task draws for.
+_SHARDS_PER_TASK = 1024
 #: Documents whose places in their source are counted together.
 _RUN = 2000
 
@@ -81,12 +86,56 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     return out.astype(np.int64)
 
 
-def draw_mix(rows: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
-    """Which words the mix takes from each row of `rows` (row, doc_id, source, size).
+def source_counts(left: np.ndarray, size: int, rng: np.random.Generator) -> np.ndarray:
+    """A multinomial draw of `size` slots from sources by the slots they have left, and never more than these."""
+    counts = np.zeros_like(left)
+    while missing := size - int(counts.sum()):
+        free = left - counts
+        counts += np.minimum(rng.multinomial(missing, free / free.sum()), free)
+    return counts
+
+
+def deal_slots(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
+    """(number, blocks, shard, first, count): the run of each source's slots that every shard draws.
+
+    `sources` has number, blocks and slots. One task deals all slots to groups of shards, holding a few
+    numbers for each source; then each group deals what it got to its own shards.
+    """
+
+    def deal(frame: pd.DataFrame, sizes: list[int], keys: list[int], rng: np.random.Generator) -> Iterator[pd.DataFrame]:
+        frame = frame.sort_values("number")
+        first, left = frame["first"].to_numpy().copy(), frame["count"].to_numpy().copy()
+        for key, size in zip(keys, sizes):
+            counts = source_counts(left, size, rng)
+            some = counts > 0
+            yield pd.DataFrame({"number": frame["number"][some], "blocks": frame["blocks"][some], "shard": key,
+                                "first": first[some], "count": counts[some]})
+            first, left = first + counts, left - counts
+
+    def sizes_of(total: int, size: int) -> list[int]:
+        return [min(size, total - done) for done in range(0, total, size)]
+
+    def to_groups(frame: pd.DataFrame) -> pd.DataFrame:
+        sizes = sizes_of(int(frame["count"].sum()), shard_blocks * _SHARDS_PER_TASK)
+        return pd.concat(deal(frame, sizes, list(range(len(sizes))), np.random.default_rng([seed, 0])))
+
+    def to_shards(frame: pd.DataFrame) -> pd.DataFrame:
+        sizes, group = sizes_of(int(frame["count"].sum()), shard_blocks), int(frame["shard"].iloc[0])
+        keys = [group * _SHARDS_PER_TASK + i for i in range(len(sizes))]
+        return pd.concat(deal(frame, sizes, keys, np.random.default_rng([seed, 1, group])))
+
+    schema = "number int, blocks long, shard long, first long, count long"
+    all_slots = sources.where("slots > 0").select("number", "blocks", F.lit(0).cast("long").alias("first"), F.col("slots").alias("count"))
+    return all_slots.groupBy().applyInPandas(to_groups, schema).groupBy("shard").applyInPandas(to_shards, schema)
+
+
+def draw_mix(rows: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0, shard_blocks: int = SHARD_BLOCKS) -> DataFrame:
+    """Which words the mix takes from each row of `rows` (row, doc_id, source, size), and for which shards.
 
     Returns row, doc_id, size, source_size, target, parts: ranges of word numbers with how often the mix
-    takes them (array of first, end, times). `row` tells rows apart and must not change when read again.
-    A row without words has no parts. The draw depends on the rows and the seed alone.
+    takes them and the shard of each time (array of first, end, times, shards). `row` tells rows apart and
+    must not change when read again. A row without words has no parts. The draw depends on the rows, the
+    seed and the sizes of blocks and shards alone.
     """
     spark = rows.sparkSession
     ship_package(spark)
@@ -94,26 +143,18 @@ def draw_mix(rows: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) ->
     sources = saved(source_targets(rows).withColumn("blocks", blocks).withColumn(
         "slots", F.when(F.col("source_size") > 0, F.round(F.col("target") * blocks / F.col("source_size"))).otherwise(0).cast("long")),
         "source-targets")
-    shards = max(1, -(-(sources.agg(F.sum("slots")).first()[0] or 0) // SHARD_BLOCKS))
-
-    def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for number, slots, blocks in zip(frame["number"], frame["slots"], frame["blocks"]):
-                counts = np.random.default_rng([seed, number]).multinomial(slots, np.full(shards, 1 / shards))
-                drawn = np.flatnonzero(counts)
-                yield pd.DataFrame({"number": number, "blocks": blocks, "shard": drawn,
-                                    "first": (np.cumsum(counts) - counts)[drawn], "count": counts[drawn]})
+    shards = max(1, -(-(sources.agg(F.sum("slots")).first()[0] or 0) // shard_blocks))
 
     @F.pandas_udf("long")
     def block_of(slot: pd.Series, blocks: pd.Series, number: pd.Series) -> pd.Series:
         return pd.Series(permuted(slot % blocks, blocks, mix(number.to_numpy().astype(np.uint64) + np.uint64(seed << 32))))
 
-    dealt = sources.where("slots > 0").select("number", "slots", "blocks").mapInPandas(
-        deal, "number int, blocks long, shard long, first long, count long")
+    dealt = deal_slots(sources, shard_blocks, seed)
     # A row here becomes hundreds of slots, so the number of tasks follows the slots, not the rows.
     drawn = dealt.repartition(shards // 16 + 1, "number", "shard").select(
-        "number", "blocks", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)).alias("slot")).select(
-        "number", block_of("slot", "blocks", "number").alias("block")).groupBy("number", "block").agg(F.count(F.lit(1)).alias("times"))
+        "number", "blocks", "shard", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)).alias("slot")).select(
+        "number", "shard", "slot", block_of("slot", "blocks", "number").alias("block")).groupBy("number", "block").agg(
+        F.count(F.lit(1)).alias("times"), F.sort_array(F.collect_list(F.struct("slot", "shard")))["shard"].alias("shards"))
 
     # Where each row's words begin in its source: inside a run of rows, then run after run.
     runs = max(1, rows.count() // _RUN)
@@ -132,7 +173,7 @@ def draw_mix(rows: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) ->
         F.sequence(F.floor(F.col("start") / block_words), last)).alias("block")).join(drawn.hint("merge"), ["number", "block"])
     first = F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0))
     end = F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size"))
-    parts = cut.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(first.alias("first"), end.alias("end"), "times"))).alias("parts"))
+    parts = cut.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(first.alias("first"), end.alias("end"), "times", "shards"))).alias("parts"))
     return numbered.join(parts, "row", "left").select("row", "doc_id", "size", "source_size", "target", "parts")
 
 
@@ -141,10 +182,11 @@ def mixed_texts(docs: DataFrame, seed: int = 0) -> DataFrame:
 
     A document whose words are taken several times comes as often; a row's text holds the words taken
     that time, with the white space between them. Documents that the mix takes nothing from are left out,
-    and so are those without words.
+    and so are those without words. Texts stay whole and lie in the shard that drew their first words; each
+    shard is in one partition. Repeated rows are mixed as rows of their own; other columns may have any name.
     """
     names = docs.columns
-    row, size, ranges_of = (unused(docs, name) for name in ("mix_row", "mix_size", "mix_parts"))
+    row, size, ranges_of, shard = (unused(docs, name) for name in ("mix_row", "mix_size", "mix_parts", "mix_shard"))
     kept = saved(docs.withColumns({row: F.monotonically_increasing_id(), size: word_count("text")}), "mix-input")
     parts = draw_mix(kept.select(F.col(row).alias("row"), "doc_id", "source", F.col(size).alias("size")), seed=seed) \
         .where("parts is not null").select(F.col("row").alias(row), F.col("parts").alias(ranges_of))
@@ -154,7 +196,7 @@ def mixed_texts(docs: DataFrame, seed: int = 0) -> DataFrame:
         for batch in batches:
             for start, some in pieces(batch.column("text")):
                 words = split_words(some, BETWEEN_SPACES, AS_IS)
-                rows, texts = [], []
+                rows, texts, shards = [], [], []
                 for i, ranges in enumerate(batch.column(ranges_of).slice(start, len(some)).to_pylist()):
                     own = words.first[i]
                     for turn in range(1, max(r["times"] for r in ranges) + 1):
@@ -165,21 +207,25 @@ def mixed_texts(docs: DataFrame, seed: int = 0) -> DataFrame:
                             elif r["times"] >= turn:
                                 joined.append([r["first"], r["end"]])
                         rows.append(start + i)
+                        shards.append(next(r["shards"][turn - 1] for r in ranges if r["times"] >= turn))
                         texts.append("\n".join(
                             words.data[words.begin[own + a]:words.end[own + b - 1]].tobytes().decode() for a, b in joined))
                 at = pa.array(rows, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(texts, pa.string()) if name == "text" else batch.column(name).take(at) for name in names], names)
+                    [pa.array(texts, pa.string()) if name == "text" else batch.column(name).take(at) for name in names] + [pa.array(shards, pa.int64())],
+                    [*names, shard])
 
-    mixed = kept.join(parts, row).select(*names, ranges_of).mapInArrow(take, docs.schema)
+    schema = T.StructType([*docs.schema.fields, T.StructField(shard, T.LongType())])
+    mixed = kept.join(parts, row).select(*names, ranges_of).mapInArrow(take, schema).repartition(shard).sortWithinPartitions(shard)
     if "n_chars" in names:
         mixed = mixed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return mixed.select(names)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the mix takes from every document."""
+    """How many words the mix takes from every document, and the output shards they go to."""
     docs = read_table(spark, data_dir, "documents")
     rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", word_count("text").alias("size")), "sizes")
     taken = F.aggregate("parts", F.lit(0).cast("long"), lambda total, p: total + p["times"] * (p["end"] - p["first"]))
-    return draw_mix(rows).select("doc_id", "size", "source_size", "target", F.coalesce(taken, F.lit(0)).alias("taken"))
+    shards = F.array_sort(F.array_distinct(F.flatten("parts.shards")))
+    return draw_mix(rows).select("doc_id", "size", "source_size", "target", F.coalesce(taken, F.lit(0)).alias("taken"), shards.alias("shards"))

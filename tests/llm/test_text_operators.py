@@ -183,6 +183,37 @@ def test_mix_meets_its_targets(spark, no_docs):
     assert mixing.mixed_texts(no_docs).count() == 0
 
 
+def test_shards_hold_what_they_drew(spark):
+    rows = spark.createDataFrame([(i, i, [None, "a", "b", "c"][i % 4], 40 + i % 50) for i in range(2000)],
+                                 "row long, doc_id long, source string, size long")
+    draw = lambda **sizes: mixing.draw_mix(rows, block_words=16, **sizes)
+    first, again, other = ({r.row: r.asDict(True) for r in draw(shard_blocks=n).collect()} for n in (500, 500, 300))
+    assert first == again and first != other
+    words, sources = {}, {}
+    for r in first.values():
+        source = [None, "a", "b", "c"][r["row"] % 4]
+        sources[source] = r["target"], r["source_size"]
+        for p in r["parts"] or []:
+            assert len(p["shards"]) == p["times"] <= 3
+            for shard in p["shards"]:
+                words[shard, source] = words.get((shard, source), 0) + p["end"] - p["first"]
+    total = sum(target for target, _ in sources.values())
+    # By name, null last: weights 5, 2, 1 and 5 again; no target is near three times its source here.
+    assert [round(sources[s][0] / total * 13) for s in ("a", "b", "c", None)] == [5, 2, 1, 5]
+    shares = {s: [words.get((shard, s), 0) / (500 * 16) for shard in range(int(total / 8000))] for s in sources}
+    for source, share in shares.items():  # near the target in every shard, yet drawn anew for each
+        assert len(set(share)) > 1 and all(abs(x - sources[source][0] / total) < 0.12 for x in share)
+
+
+def test_draws_never_exceed_what_is_left():
+    rng, left = np.random.default_rng(1), np.array([3, 0, 500, 40])
+    for size in (100, 400, 43):
+        counts = mixing.source_counts(left, size, rng)
+        assert counts.sum() == size and (counts <= left).all()
+        left = left - counts
+    assert not left.any()
+
+
 def test_permutations_hit_every_index_once():
     for size in (1, 2, 3, 17, 1000):
         assert sorted(mixing.permuted(np.arange(size), np.full(size, size), np.full(size, 5))) == list(range(size))
