@@ -21,6 +21,7 @@ from fhirline.operators.normalize import parent_row_columns, resource_row_column
 from fhirline.plans import (
     deduplicate, export, fhir_export, pipeline, postgres_files, salvage, sensor, snapshot, stages,
 )
+from fhirline.plans.qualification_parts import QualificationParts, with_listing
 from fhirline.plans.workspace import Workspace
 from fhirline.schemas import DEFAULT_PREFIX, READY_STATUS
 from fhirline.sources.jdbc import read_jdbc_table
@@ -295,6 +296,15 @@ def load_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_batches.load_batch_report(read_table(spark, data_dir, "load_batches"), _org(spark, data_dir), _quals(spark, data_dir))
 
 
+def rebuild_qualifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The qualification table after all load runs: who wrote each row, and whether its organization still lists it."""
+    batches = read_table(spark, data_dir, "load_batches")
+    table = QualificationParts(spark, f"{_workspace(spark).root}/qualification_parts")
+    table.create(_quals(spark, data_dir))
+    table.apply(batches)
+    return with_listing(table.read(), batches).select("id", "organization_id", "batch_id", "file_name", "position", "listed")
+
+
 def contact_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.contact_points(_org(spark, data_dir))
 
