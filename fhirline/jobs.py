@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fhirline.operators import (
-    approx, clusters, constraints, history, landing_checks, ledger, load_batches, merge, normalize, reports, routing,
+    approx, clusters, constraints, coverage, history, landing_checks, ledger, load_batches, merge, normalize, reports, routing,
     validation, zones,
 )
 from fhirline.operators.normalize import parent_row_columns, resource_row_columns, stored_qualification_columns
@@ -296,6 +296,14 @@ def load_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_batches.load_batch_report(read_table(spark, data_dir, "load_batches"), _org(spark, data_dir), _quals(spark, data_dir))
 
 
+def stage_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.stage_backlog(_updates(spark, data_dir))
+
+
+def qualification_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.qualification_coverage(_quals(spark, data_dir))
+
+
 def rebuild_qualifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The qualification table after all load runs: who wrote each row, and whether its organization still lists it."""
     batches = read_table(spark, data_dir, "load_batches")

@@ -25,12 +25,9 @@ def pending_files(ledger: DataFrame, action: str) -> DataFrame:
 
 
 def dedupe_status_updates(updates: DataFrame) -> DataFrame:
-    """One row per update_id at its earliest receipt (redeliveries share payload and emission)."""
-    first = F.min_by(F.struct("emitted_at", "payload"), F.col("received_at"))
-    return updates.groupBy("update_id").agg(
-        first["emitted_at"].alias("emitted_at"), F.min("received_at").alias("received_at"),
-        first["payload"].alias("payload"),
-    )
+    """One row per update_id at its earliest receipt; of copies received together, the earliest emitted, then the least payload."""
+    first = F.min(F.struct("received_at", "emitted_at", "payload")).alias("_first")
+    return updates.groupBy("update_id").agg(first).select("update_id", "_first.emitted_at", "_first.received_at", "_first.payload")
 
 
 def parsed_updates(updates: DataFrame) -> DataFrame:

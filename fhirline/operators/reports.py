@@ -101,6 +101,27 @@ def file_history(updates: DataFrame) -> DataFrame:
     )
 
 
+def stage_backlog(updates: DataFrame) -> DataFrame:
+    """(hour, stage, waiting): the files that wait for each stage as an hour ends, from the first change to the last.
+
+    A file begins to wait in the hour of the change that makes it ready and stops in that of its next
+    change; only these two numbers an hour are summed up, whatever the number of files.
+    """
+    history = file_history(updates).select("status", "emitted_at", "until")
+    ready = F.create_map(*[F.lit(x) for pair in NEXT_STAGE.items() for x in pair])
+    moves = history.select(ready[F.col("status")].alias("stage"), F.explode(F.array(
+        F.struct(F.col("emitted_at").alias("at"), F.lit(1).alias("step")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("step")))).alias("move"))
+    # Changes to other statuses count for no stage, but belong to the time that the report covers.
+    changes = moves.where("move.at is not null").groupBy(F.date_trunc("hour", "move.at").cast("timestamp_ntz").alias("hour"), "stage") \
+        .agg(F.sum("move.step").alias("step"))
+    hours = changes.agg(F.min("hour").alias("a"), F.max("hour").alias("b")).where("a is not null") \
+        .select(F.explode(F.sequence("a", "b", F.expr("interval 1 hour"))).alias("hour"))
+    stages = hours.select("hour", F.explode(F.array(*map(F.lit, NEXT_STAGE.values()))).alias("stage"))
+    so_far = Window.partitionBy("stage").orderBy("hour")
+    return stages.join(changes, ["hour", "stage"], "left").select(
+        "hour", "stage", F.sum(F.coalesce("step", F.lit(0))).over(so_far).alias("waiting"))
+
+
 # ---- staging zone ---------------------------------------------------------------------------
 
 def top_files_by_resources(staged: DataFrame, k: int) -> DataFrame:
