@@ -3,7 +3,8 @@
 A row lies in the part that a hash of its id names, and remembers the resource that wrote it. A run
 replaces all rows of the child ids it brings, unless the same or a later run wrote them: runs may be
 applied again, or in any order, and give the same table. Spark's dynamic partition overwrite puts the
-new parts in place once all are written; after a stop in that last step, apply the run again.
+new parts in place once all are written. It replaces them one after another, so keep a copy of the
+table where a stop in that last step must lose nothing.
 """
 
 from __future__ import annotations
