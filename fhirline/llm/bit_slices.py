@@ -40,8 +40,11 @@ def merge(parts: DataFrame, dtype: str, add: Callable[[np.ndarray, np.ndarray],
 
 
 def joined(parts: DataFrame, dtype: str, slices: int, size: int) -> np.ndarray:
-    """The whole array of `slices` times `size` values, on the driver; its size is fixed."""
+    """The whole array of `slices` times `size` values, on the driver; its size is fixed.
+
+    One job brings all slices, since reading them partition by partition would start a job for each.
+    """
     whole = np.zeros((slices, size), dtype)
-    for number, body in parts.toLocalIterator():
+    for number, body in parts.collect():
         whole[number] = np.frombuffer(zlib.decompress(body), dtype)
     return whole.reshape(-1)

@@ -127,3 +127,11 @@ def test_sequences_with_more_partitions_than_rows(spark):
     assert pairs == [("g", "a", "b"), ("g", "b", "c")]
     seq = sorted((r.g, r.t, r.seq) for r in sequence_numbers(df, "g", ["t"], partitions=20).collect())
     assert seq == [("g", 1, 1), ("g", 2, 2), ("g", 3, 3), ("h", 1, 1)]
+
+
+def test_clusters_are_the_same_in_one_partition_and_in_many(spark, monkeypatch):
+    pairs = spark.createDataFrame([("s", str(i // 2 + j), f"c{i:02d}") for i in range(0, 40, 3) for j in (0, 2)], "system string, value string, id string")
+    small = org_duplicate_clusters(pairs)
+    assert small.rdd.getNumPartitions() == 1
+    monkeypatch.setattr("fhirline.operators.clusters.SMALL_GRAPH", 0)
+    assert sorted(org_duplicate_clusters(pairs).collect()) == sorted(small.collect())
