@@ -276,3 +276,15 @@ def test_inputs_outside_an_owned_workspace_are_never_removed(spark):
     out = {r.file_name: r.status for r in ingest_stage(opened, read_landing_zone(spark, opened.landing)).collect()}
     assert out == {"keep.JSON": "INGESTION_SUCCESS"}
     assert [r.path.rsplit("/", 1)[-1] for r in read_landing_zone(spark, opened.landing).collect()] == ["keep.JSON"]
+
+
+def test_a_large_file_is_staged_by_several_tasks(spark, tmp_path):
+    rows = staged(spark, [("A.JSON", i, json.dumps(org(f"{i * 7919 % 10007}", f"name {i * 104729 % 999983}"))) for i in range(3000)])
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    try:
+        write_staging(rows.repartition(6), str(tmp_path / "staging"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    assert len(list((tmp_path / "staging").rglob("part-*.parquet"))) > 1
+    assert read_staging(spark, str(tmp_path / "staging")).count() == 3000
