@@ -102,3 +102,11 @@ def test_each_change_message_is_parsed_once(spark):
     schema = "update_id bigint, emitted_at timestamp_ntz, received_at timestamp_ntz, payload string"
     plan = quarantine_bad_updates(spark.createDataFrame([], schema))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 1
+
+
+def test_the_stream_neither_copies_the_first_table_nor_stores_texts(spark):
+    upserter = OrganizationUpserter(Workspace.create(spark))
+    upserter.start_from(spark.createDataFrame([], ORGANIZATION_SCHEMA))
+    assert upserter.store.latest_version() is None
+    upserter.apply_batch(staged(spark, [("A.JSON", 0, json.dumps(org("a")))]), 0)
+    assert "_src_text" not in upserter.store.read().columns
